@@ -35,20 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+    """A fresh folder for ``name`` under the shared checkpoint folder, else the warehouse folder."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/metricwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small table that several branches read.
+    """Compute once a small table that several branches read (daily KPIs, alerts).
 
-    With a shared checkpoint folder the rows are written there reliably
-    (surviving executor loss); without one the plan is returned unchanged and
-    Spark reuses identical exchanges where it can.
+    With a shared checkpoint folder the rows are written there reliably and
+    the lineage is cut, so a lost executor does not rerun the fact scans;
+    without one the table is cached and Spark recomputes lost blocks from
+    lineage.
     """
     if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()
