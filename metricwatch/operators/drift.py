@@ -65,19 +65,21 @@ def detect_rule(
     )
 
 
-DAILY_ORDER = (F.col("Date"), F.col("Sessions"))
+def daily_order() -> list[Column]:
+    """Row order of the daily KPI table: by day, then traffic."""
+    return [F.col("Date"), F.col("Sessions")]
 
 
 def profit_drift_alerts(daily: DataFrame, rule: ZRule = config.PROFIT_RULE) -> DataFrame:
-    return detect_rule(daily, rule, DAILY_ORDER)
+    return detect_rule(daily, rule, daily_order())
 
 
 def conversion_drift_alerts(daily: DataFrame, rule: ZRule = config.CONVERSION_RULE) -> DataFrame:
-    return detect_rule(daily, rule, DAILY_ORDER)
+    return detect_rule(daily, rule, daily_order())
 
 
 def refund_spike_alerts(daily: DataFrame, rule: ZRule = config.REFUND_RULE) -> DataFrame:
-    return detect_rule(daily, rule, DAILY_ORDER)
+    return detect_rule(daily, rule, daily_order())
 
 
 def inventory_drift_alerts(inventory_daily: DataFrame, rule: ZRule = config.INVENTORY_RULE) -> DataFrame:

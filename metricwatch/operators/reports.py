@@ -14,10 +14,13 @@ from metricwatch import config
 from metricwatch.functions import MONEY, round_away
 from metricwatch.schemas import DAILY_KPI_COLUMNS
 
-DAILY_ORDER = (F.col("Date"), F.col("Sessions").asc_nulls_last(), F.col("Orders"), F.col("Profit"))
-DAILY_ORDER_DESC = (
-    F.col("Date").desc(), F.col("Sessions").desc_nulls_first(), F.col("Orders").desc(), F.col("Profit").desc()
-)
+def daily_order() -> list[F.Column]:
+    """Oldest-first order of daily KPI rows, with a full tie-break."""
+    return [F.col("Date"), F.col("Sessions").asc_nulls_last(), F.col("Orders"), F.col("Profit")]
+
+
+def daily_order_desc() -> list[F.Column]:
+    return [F.col("Date").desc(), F.col("Sessions").desc_nulls_first(), F.col("Orders").desc(), F.col("Profit").desc()]
 
 
 def _seq(*order) -> F.Column:
@@ -27,7 +30,7 @@ def _seq(*order) -> F.Column:
 def report_profit_trend(daily: DataFrame) -> DataFrame:
     """Daily profit, margin, gross revenue and refunds rounded for display, in date order."""
     return daily.select(
-        _seq(*DAILY_ORDER).alias("Seq"),
+        _seq(*daily_order()).alias("Seq"),
         "Date",
         round_away(F.col("Profit"), 2).alias("Profit"),
         round_away(F.col("ProfitMarginPct"), 2).alias("MarginPct"),
@@ -41,7 +44,7 @@ def report_conversion_check(daily: DataFrame) -> DataFrame:
     mean = F.col("ConversionRate_7d_avg")
     gap = F.when(mean != 0, (F.col("ConversionRate") - mean) / mean * 100)
     return daily.where(mean.isNotNull()).select(
-        _seq(*DAILY_ORDER).alias("Seq"),
+        _seq(*daily_order()).alias("Seq"),
         "Date",
         round_away(F.col("ConversionRate"), 3).alias("ConversionRate"),
         round_away(mean, 3).alias("Avg7d"),
@@ -79,8 +82,8 @@ def report_top_return_skus(enriched: DataFrame, k: int = config.TOP_RETURN_SKU_R
 
 def report_recent_daily_kpis(daily: DataFrame, n: int = config.RECENT_DAILY_ROWS) -> DataFrame:
     """The last n daily KPI rows, numbered from the oldest."""
-    last = daily.withColumn("_back", _seq(*DAILY_ORDER_DESC)).where(F.col("_back") <= n)
-    return last.select(_seq(*DAILY_ORDER).alias("Seq"), *DAILY_KPI_COLUMNS)
+    last = daily.withColumn("_back", _seq(*daily_order_desc())).where(F.col("_back") <= n)
+    return last.select(_seq(*daily_order()).alias("Seq"), *DAILY_KPI_COLUMNS)
 
 
 def report_recent_inventory_kpis(inventory_daily: DataFrame, n: int = config.RECENT_INVENTORY_ROWS) -> DataFrame:

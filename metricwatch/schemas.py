@@ -2,32 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(),
+}
+
+
+def flat_schema(ddl: str) -> StructType:
+    """``StructType`` from 'name type, ...' with flat types, usable before any session exists."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 RAW_SCHEMAS: dict[str, StructType] = {
-    "invoice_lines": StructType.fromDDL(
+    "invoice_lines": flat_schema(
         "InvoiceNo string, StockCode string, Description string, Quantity bigint, "
         "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID string, Country string"
     ),
-    "products": StructType.fromDDL(
+    "products": flat_schema(
         "StockCode string, Description string, Supplier string, CostPrice double, "
         "UnitPrice_median double, LeadTimeDays double, Category string"
     ),
-    "stock_snapshots": StructType.fromDDL(
+    "stock_snapshots": flat_schema(
         "SnapshotDate timestamp_ntz, StockCode string, Warehouse string, OnHandQty string"
     ),
-    "web_sessions": StructType.fromDDL(
+    "web_sessions": flat_schema(
         "Date date, Sessions string, UniqueVisitors string, Channel string, Device string"
     ),
-    "return_lines": StructType.fromDDL(
+    "return_lines": flat_schema(
         "InvoiceDate timestamp_ntz, StockCode string, ReturnReason string, RefundAmount double"
     ),
-    "events": StructType.fromDDL(
+    "events": flat_schema(
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
     ),
 }
 
-ALERT_SCHEMA = StructType.fromDDL(
+ALERT_SCHEMA = flat_schema(
     "Date date, KPI string, Value double, ZScore double, Direction string, Severity string"
 )
 
