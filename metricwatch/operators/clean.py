@@ -41,6 +41,11 @@ def junk_reason(price: Column, qty: Column) -> Column:
     )
 
 
+def keeps_line(price: Column, qty: Column) -> Column:
+    """The complement of :func:`junk_reason`, as plain predicates the Parquet scan can push down."""
+    return price.isNotNull() & (price >= 0) & ~F.coalesce((price == 0) & (qty == 0), F.lit(False))
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Analysis-ready invoice lines: return flag, amounts and calendar keys.
 
@@ -50,7 +55,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     """
     qty = F.col("Quantity")
     invoice = strip_text("InvoiceNo")
-    kept = raw.where(junk_reason(F.col("UnitPrice"), qty).isNull())
+    kept = raw.where(keeps_line(F.col("UnitPrice"), qty))
     out = kept.select(
         invoice.alias("InvoiceNo"),
         normalize_code("StockCode").alias("StockCode"),

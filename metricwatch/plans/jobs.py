@@ -22,6 +22,7 @@ from metricwatch.operators import quality as Q
 from metricwatch.operators.sampling import sales_sample
 from metricwatch.schemas import ALERT_SCHEMA
 from metricwatch.sources import RawInputs, read_raw_inputs, write_csv_export, write_table
+from metricwatch.sources.tables import read_csv_export
 
 
 @dataclass(frozen=True)
@@ -226,8 +227,7 @@ def export_dashboard(spark: SparkSession, raw_base: str, out: str) -> DataFrame:
     for name, table, keys in EXPORT_TABLES:
         target = os.path.join(out, name)
         write_csv_export(spark.read.parquet(os.path.join(stages, table)), target, keys)
-        data = spark.read.option("header", True).csv(target)
-        rows.append((name, data.count()))
+        rows.append((name, read_csv_export(spark, target, spark.read.parquet(os.path.join(stages, table)).schema).count()))
     return _counts(spark, rows, "Name string, Rows bigint")
 
 

@@ -82,6 +82,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
@@ -125,14 +126,21 @@ def write_csv_export(df: DataFrame, path: str, order_by: list[str]) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a table written by :func:`write_csv_export`."""
+    """Read back a table written by :func:`write_csv_export`.
+
+    Unquoted empty fields are nulls and quoted empty fields are empty text;
+    the null marker is set to a character that never occurs so that the two
+    stay apart.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
