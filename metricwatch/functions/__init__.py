@@ -1,11 +1,22 @@
 """Column-level building blocks, all built-in Spark expressions (no Python UDFs)."""
 
 from metricwatch.functions.dates import weekday_name, year_month, year_week
-from metricwatch.functions.numeric import MONEY, money_sum, ratio_pct, round_away, round_even, to_number
+from metricwatch.functions.numeric import (
+    MONEY,
+    from_units,
+    money_sum,
+    money_units,
+    ratio_pct,
+    round_away,
+    round_even,
+    to_number,
+)
 from metricwatch.functions.text import map_values, normalize_code, strip_text, title_case
 
 __all__ = [
     "MONEY",
+    "from_units",
+    "money_units",
     "map_values",
     "money_sum",
     "normalize_code",

@@ -13,11 +13,12 @@ def year_week(d: Column) -> Column:
     '2024-01' and 2023-12-31 is '2023-52'.
     """
     week = F.floor((F.dayofyear(d) + 6 - F.weekday(d)) / 7).cast("int")
-    return F.format_string("%04d-%02d", F.year(d), week)
+    return F.concat(F.year(d).cast("string"), F.lit("-"), F.lpad(week.cast("string"), 2, "0"))
 
 
 def year_month(d: Column) -> Column:
-    return F.date_format(d, "yyyy-MM")
+    """'yyyy-MM'."""
+    return F.concat(F.year(d).cast("string"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0"))
 
 
 def weekday_name(d: Column) -> Column:

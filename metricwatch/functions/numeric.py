@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.text import strip_text
 
-# Money is summed as a fixed-point decimal so that totals do not depend on the
-# order in which partitions are combined.
+# Money is summed as whole micro-units (1e-6 pound) in a long: integer sums are
+# exact, so totals do not depend on the order in which partitions combine,
+# and they stay on Spark's fast primitive path, unlike wide decimals. The
+# bound is 9.2e12 pounds per group; past it ANSI mode raises instead of
+# wrapping.
+MONEY_SCALE = 1_000_000.0
 MONEY = "decimal(28,6)"
 
 
@@ -34,9 +38,19 @@ def round_away(x: Column, digits: int) -> Column:
     return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale
 
 
+def money_units(x: Column) -> Column:
+    """A money value as whole micro-units."""
+    return F.rint(x * MONEY_SCALE).cast("long")
+
+
+def from_units(total: Column) -> Column:
+    """Pounds from a sum of micro-units; an empty (null) sum is 0."""
+    return F.coalesce(total, F.lit(0).cast("long")).cast("double") / MONEY_SCALE
+
+
 def money_sum(x: Column) -> Column:
-    """Order-independent sum of a money column; nulls skipped, empty is 0."""
-    return F.coalesce(F.sum(x.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    """Exact, order-independent sum of a money column; nulls skipped, empty is 0."""
+    return from_units(F.sum(money_units(x)))
 
 
 def ratio_pct(num: Column, den: Column, otherwise: Column | None = None) -> Column:

@@ -8,9 +8,16 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end ((?U) makes \s match tabs, newlines,
-# no-break and ideographic spaces; plain trim() only removes the space).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, en quad through hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space and
+# ideographic space. trim() with no set only removes the plain space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Runs of letters, or runs of anything else, for per-word capitalisation.
 _LETTER_RUNS = r"\p{L}+|[^\p{L}]+"
 
@@ -20,8 +27,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_text(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; nulls stay null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; nulls stay null.
+
+    A character-set trim scans bytes from both ends, several times cheaper
+    per row than an anchored regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_code(c: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import MONEY, round_even, weekday_name
+from metricwatch.functions import from_units, money_units, round_even, weekday_name
 from metricwatch.schemas import CAUSE_COLUMNS
 
 ALERT_KEYS = ("AlertDate", "KPI", "Severity")
@@ -48,8 +48,8 @@ def _in_spans(facts: DataFrame, spans: DataFrame) -> DataFrame:
     return facts.join(spans, facts["Date"] == spans["Day"]).drop("Day")
 
 
-def _dec(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast(MONEY)
+def _units(c: str) -> Column:
+    return money_units(F.col(c))
 
 
 def refund_lift(alerts: DataFrame, returns: DataFrame) -> DataFrame:
@@ -59,12 +59,12 @@ def refund_lift(alerts: DataFrame, returns: DataFrame) -> DataFrame:
     facts = _in_spans(returns.select("Date", "RefundAmount"), spans)
     recent = F.col("Back") <= config.RECENT_DAYS
     sums = facts.groupBy("AlertDate").agg(
-        F.sum(F.when(recent, _dec("RefundAmount"))).alias("_recent"),
-        F.sum(F.when(~recent, _dec("RefundAmount"))).alias("_base"),
+        F.sum(F.when(recent, _units("RefundAmount"))).alias("_recent"),
+        F.sum(F.when(~recent, _units("RefundAmount"))).alias("_base"),
     )
     out = profit.select("AlertDate").join(sums, "AlertDate", "left")
-    r = F.coalesce(F.col("_recent"), F.lit(0).cast(MONEY)).cast("double")
-    b = F.coalesce(F.col("_base"), F.lit(0).cast(MONEY)).cast("double")
+    r = from_units(F.col("_recent"))
+    b = from_units(F.col("_base"))
     out = out.select("AlertDate", r.alias("RecentRefunds"), b.alias("BaselineRefunds"))
     lift = (
         F.when(F.col("BaselineRefunds") > 0, (F.col("RecentRefunds") - F.col("BaselineRefunds")) / F.col("BaselineRefunds"))
@@ -88,7 +88,7 @@ def top_returned_skus_by_alert(
     returned = _in_spans(sales.where(F.col("IsReturn")).select("Date", "StockCode", "LineRevenueAbs"), spans)
     facts = returned.join(products.select("StockCode"), "StockCode", "left")
     amounts = facts.groupBy("AlertDate", "StockCode").agg(
-        F.coalesce(F.sum(_dec("LineRevenueAbs")), F.lit(0).cast(MONEY)).cast("double").alias("Amount")
+        from_units(F.sum(_units("LineRevenueAbs"))).alias("Amount")
     )
     w = Window.partitionBy("AlertDate").orderBy(F.col("Amount").desc(), F.col("StockCode"))
     ranked = amounts.withColumn("Rank", F.row_number().over(w).cast("int"))
@@ -247,7 +247,7 @@ def explain_refund_alerts(alerts: DataFrame, returns: DataFrame, k: int = config
         F.col("ReturnReasonClean").alias("EvidenceText"),
     )
     skus = facts.groupBy(*ALERT_KEYS, "StockCode").agg(
-        F.coalesce(F.sum(_dec("RefundAmount")), F.lit(0).cast(MONEY)).cast("double").alias("_amt")
+        from_units(F.sum(_units("RefundAmount"))).alias("_amt")
     )
     skus = skus.withColumn("_r", F.row_number().over(alert.orderBy(F.col("_amt").desc(), F.col("StockCode"))))
     sku_rows = skus.where(F.col("_r") == 1).select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import money_sum, ratio_pct
+from metricwatch.functions import from_units, money_sum, money_units, ratio_pct
 from metricwatch.operators.timeseries import add_baselines
 from metricwatch.schemas import DAILY_KPI_COLUMNS
 
@@ -176,11 +176,11 @@ def category_daily_profit(enriched: DataFrame) -> DataFrame:
         money_sum(F.col("LineRevenue")).alias("NetRevenue"),
         money_sum(F.col("LineCost")).alias("TotalCost"),
         (
-            F.coalesce(F.sum(F.col("LineRevenue").cast("decimal(28,6)")), F.lit(0))
-            - F.coalesce(F.sum(F.col("LineCost").cast("decimal(28,6)")), F.lit(0))
-        ).alias("_ProfitExact"),
+            F.coalesce(F.sum(money_units(F.col("LineRevenue"))), F.lit(0))
+            - F.coalesce(F.sum(money_units(F.col("LineCost"))), F.lit(0))
+        ).alias("_ProfitUnits"),
     )
-    day_total = F.sum("_ProfitExact").over(Window.partitionBy("Date"))
+    day_total = F.sum("_ProfitUnits").over(Window.partitionBy("Date"))
     return out.select(
         "CategoryClean",
         "Date",
@@ -188,9 +188,7 @@ def category_daily_profit(enriched: DataFrame) -> DataFrame:
         "NetRevenue",
         "TotalCost",
         (F.col("NetRevenue") - F.col("TotalCost")).alias("Profit"),
-        F.when(day_total != 0, F.col("_ProfitExact").cast("double") / day_total.cast("double")).alias(
-            "ProfitShare"
-        ),
+        F.when(day_total != 0, from_units(F.col("_ProfitUnits")) / from_units(day_total)).alias("ProfitShare"),
     )
 
 

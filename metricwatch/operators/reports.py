@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import MONEY, round_away
+from metricwatch.functions import money_sum, round_away
 from metricwatch.schemas import DAILY_KPI_COLUMNS
 
 def daily_order() -> list[F.Column]:
@@ -69,9 +69,7 @@ def report_top_return_skus(enriched: DataFrame, k: int = config.TOP_RETURN_SKU_R
     """The k SKUs with the largest refunded value from negative-quantity lines."""
     neg = enriched.where(F.col("Quantity") < 0)
     per_sku = neg.groupBy("StockCode").agg(
-        F.coalesce(F.sum((-F.col("Quantity") * F.col("UnitPrice")).cast(MONEY)), F.lit(0).cast(MONEY))
-        .cast("double")
-        .alias("RefundAmt"),
+        money_sum(-F.col("Quantity") * F.col("UnitPrice")).alias("RefundAmt"),
         F.count(F.lit(1)).alias("ReturnLines"),
     )
     top = per_sku.where(F.col("RefundAmt") > 0).orderBy(F.col("RefundAmt").desc(), F.col("StockCode")).limit(k)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricwatch.functions import MONEY, ratio_pct
+from metricwatch.functions import from_units, money_units, ratio_pct
 from metricwatch.operators import clean as CL
 from metricwatch.operators import drift as D
 from metricwatch.operators import kpis as K
@@ -80,9 +80,9 @@ def sales_partials(enriched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     """Additive sums per day, and the distinct invoice and customer keys per day."""
     q = F.col("Quantity")
     sums = enriched.groupBy("Date").agg(
-        F.sum(F.col("LineRevenueAbs").cast(MONEY)).alias("GrossRevenue"),
-        F.sum(F.col("LineRevenue").cast(MONEY)).alias("NetRevenue"),
-        F.sum(F.col("LineCost").cast(MONEY)).alias("TotalCost"),
+        F.sum(money_units(F.col("LineRevenueAbs"))).alias("GrossRevenue"),
+        F.sum(money_units(F.col("LineRevenue"))).alias("NetRevenue"),
+        F.sum(money_units(F.col("LineCost"))).alias("TotalCost"),
         F.sum(F.when(q > 0, q)).alias("UnitsSold"),
         F.sum(F.when(q < 0, -q)).alias("ReturnUnits"),
         F.count_if("IsReturn").alias("ReturnRows"),
@@ -96,7 +96,7 @@ def sales_days(sums: DataFrame, invoices: DataFrame, customers: DataFrame) -> Da
     """Day rows of the sales-side KPIs from stored partials."""
 
     def money(c: str):
-        return F.coalesce(F.sum(c), F.lit(0).cast(MONEY)).cast("double").alias(c)
+        return from_units(F.sum(c)).alias(c)
 
     s = sums.groupBy("Date").agg(
         money("GrossRevenue"), money("NetRevenue"), money("TotalCost"),
@@ -149,7 +149,7 @@ def start_daily_sales_kpis(
 def update_refund_days(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
     returns = CL.clean_returns(batch)
     part = returns.groupBy("Date").agg(
-        F.sum(F.col("RefundAmount").cast(MONEY)).alias("RefundAmount"), F.count(F.lit(1)).alias("Claims")
+        F.sum(money_units(F.col("RefundAmount"))).alias("RefundAmount"), F.count(F.lit(1)).alias("Claims")
     )
     write_batch(part, os.path.join(out, "refund_parts"), batch_id)
     days = touched_days(part)
@@ -157,7 +157,7 @@ def update_refund_days(spark: SparkSession, batch: DataFrame, out: str, batch_id
         stored = read_days(spark, os.path.join(out, "refund_parts"), days)
         upsert_days(
             stored.groupBy("Date").agg(
-                F.coalesce(F.sum("RefundAmount"), F.lit(0).cast(MONEY)).cast("double").alias("RefundAmount"),
+                from_units(F.sum("RefundAmount")).alias("RefundAmount"),
                 F.sum("Claims").cast("bigint").alias("Claims"),
             ),
             os.path.join(out, "refund_days"),
@@ -178,7 +178,7 @@ def update_inventory_days(spark: SparkSession, batch: DataFrame, out: str, batch
         F.count(F.lit(1)).alias("Snapshots"),
         F.count_if("IsNegativeStock").alias("NegativeStockCount"),
         F.count_if("IsMissingQty").alias("MissingQtyCount"),
-        F.sum(F.col("OnHandQty").cast(MONEY)).alias("TotalOnHand"),
+        F.sum(money_units(F.col("OnHandQty"))).alias("TotalOnHand"),
     )
     write_batch(part, os.path.join(out, "inventory_parts"), batch_id)
     days = touched_days(part)
@@ -188,7 +188,7 @@ def update_inventory_days(spark: SparkSession, batch: DataFrame, out: str, batch
             F.sum("Snapshots").cast("bigint").alias("Snapshots"),
             F.sum("NegativeStockCount").cast("bigint").alias("NegativeStockCount"),
             F.sum("MissingQtyCount").cast("bigint").alias("MissingQtyCount"),
-            F.coalesce(F.sum("TotalOnHand"), F.lit(0).cast(MONEY)).cast("double").alias("TotalOnHand"),
+            from_units(F.sum("TotalOnHand")).alias("TotalOnHand"),
         )
         rate = (F.col("NegativeStockCount") + F.col("MissingQtyCount")) / F.col("Snapshots") * 100
         upsert_days(agg.withColumn("InconsistencyRatePct", rate), os.path.join(out, "inventory_days"))

@@ -5,7 +5,7 @@ its partial aggregates under ``Date=<day>/batch=<id>`` with dynamic partition
 overwrite, so a batch replayed after a failure overwrites exactly what it
 wrote before. Day tables are then recomputed only for the days the batch
 touched, reading just those day partitions, and upserted the same way.
-Money partials stay decimal, so re-summing them equals a one-pass sum.
+Money partials are integer micro-units, so re-summing them equals a one-pass sum.
 """
 
 from __future__ import annotations
