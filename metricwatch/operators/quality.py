@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import round_even
+from metricwatch.functions import money_sum, round_even
 
 
 class KeyCheckError(ValueError):
@@ -80,3 +80,21 @@ def assert_unique(check: DataFrame, what: str) -> None:
     bad = check.limit(5).collect()
     if bad:
         raise KeyCheckError(f"{what}: repeated keys, e.g. {[r[0] for r in bad]}")
+
+
+def orphan_refund_days(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    """Days with refund claims but no clean sales line; their refunds never reach the daily KPIs."""
+    refunds = returns.groupBy("Date").agg(
+        F.count(F.lit(1)).alias("Claims"), money_sum(F.col("RefundAmount")).alias("RefundAmount")
+    )
+    return refunds.join(sales.select("Date").distinct(), "Date", "left_anti")
+
+
+def unmatched_sales_skus(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sold codes with no product row: their cost is estimated and they drop out of supplier KPIs."""
+    lines = sales.join(products.select("StockCode").distinct(), "StockCode", "left_anti")
+    return lines.groupBy("StockCode").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.coalesce(F.sum(F.when(F.col("Quantity") > 0, F.col("Quantity"))), F.lit(0)).cast("bigint").alias("UnitsSold"),
+        money_sum(F.col("LineRevenueAbs")).alias("GrossRevenue"),
+    )

@@ -20,6 +20,7 @@ from metricwatch.operators import quality as Q
 from metricwatch.operators import reports as R
 from metricwatch.operators.sampling import sales_sample as _sales_sample
 from metricwatch.plans import jobs
+from metricwatch.schemas import SALES_DAY_COLUMNS
 from metricwatch.session import materialize, work_dir
 from metricwatch.sources import read_raw, read_raw_inputs
 
@@ -93,6 +94,16 @@ def dq_return_reasons(spark: SparkSession, base: str) -> DataFrame:
     return Q.dq_return_reasons(clean_returns(spark, base))
 
 
+def orphan_refund_days(spark: SparkSession, base: str) -> DataFrame:
+    c = _clean(spark, base)
+    return Q.orphan_refund_days(c.returns, c.sales)
+
+
+def unmatched_sales_skus(spark: SparkSession, base: str) -> DataFrame:
+    c = _clean(spark, base)
+    return Q.unmatched_sales_skus(c.sales, c.products)
+
+
 # KPIs
 
 
@@ -104,6 +115,16 @@ def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     return _daily(spark, base)
 
 
+def daily_sales_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Sales side of the daily KPIs, one row per sales day."""
+    return K.daily_sales_side(_enriched(spark, base)).select(*SALES_DAY_COLUMNS)
+
+
+def daily_refunds(spark: SparkSession, base: str) -> DataFrame:
+    """Refunds and claims per booking day, days without sales included."""
+    return K.daily_refunds(clean_returns(spark, base))
+
+
 def supplier_weekly_kpis(spark: SparkSession, base: str) -> DataFrame:
     return K.supplier_weekly_kpis(_enriched(spark, base))
 

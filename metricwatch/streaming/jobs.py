@@ -25,15 +25,11 @@ from metricwatch.functions import from_units, money_units, ratio_pct
 from metricwatch.operators import clean as CL
 from metricwatch.operators import drift as D
 from metricwatch.operators import kpis as K
-from metricwatch.schemas import RAW_SCHEMAS
+from metricwatch.schemas import INVENTORY_KPI_COLUMNS, RAW_SCHEMAS, SALES_DAY_COLUMNS
 from metricwatch.session import work_dir
 from metricwatch.sources import read_raw, stream_raw
 from metricwatch.streaming.state import read_days, touched_days, upsert_days, write_batch
 
-SALES_DAY_COLUMNS = (
-    "Date", "GrossRevenue", "NetRevenue", "TotalCost", "Orders", "UnitsSold", "ReturnUnits",
-    "ReturnRows", "UniqueCustomers", "Profit", "ProfitMarginPct",
-)
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -232,8 +228,7 @@ def refresh_alerts(spark: SparkSession, out: str) -> None:
         if raw_sessions is not None
         else _empty(spark, "web_sessions")
     )
-    inventory = _day_table(spark, out, "inventory_days", (
-        "Date", "Snapshots", "NegativeStockCount", "MissingQtyCount", "TotalOnHand", "InconsistencyRatePct"))
+    inventory = _day_table(spark, out, "inventory_days", INVENTORY_KPI_COLUMNS)
     if inventory is None:
         inventory = K.inventory_daily_kpis(CL.clean_inventory(_empty(spark, "stock_snapshots")))
     daily = K.finish_daily_kpis(sales, refunds, CL.clean_sessions(raw_sessions))
@@ -321,8 +316,7 @@ def stream_inventory_kpis(
     """Inventory daily KPIs kept up to date from streaming stock snapshots."""
     out = out or work_dir(spark, "stream_inventory_kpis")
     _await([start_inventory_kpis(_source(spark, landing, "stock_snapshots", file_glob, max_files), out, AVAILABLE_NOW)])
-    return _day_table(spark, out, "inventory_days", (
-        "Date", "Snapshots", "NegativeStockCount", "MissingQtyCount", "TotalOnHand", "InconsistencyRatePct"))
+    return _day_table(spark, out, "inventory_days", INVENTORY_KPI_COLUMNS)
 
 
 def stream_drift_alerts(

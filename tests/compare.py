@@ -11,13 +11,18 @@ import pandas as pd
 from metricwatch.reference_sql import RAW_TABLES, statement
 
 
-def duckdb_result(base: str, name: str) -> pd.DataFrame:
+def duckdb_result_sql(base: str, sql: str) -> pd.DataFrame:
+    """Run SQL in DuckDB with the raw tables of ``base`` registered as views under their names."""
     con = duckdb.connect()
     for t in RAW_TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(statement(name)).df()
+    return con.execute(sql).df()
+
+
+def duckdb_result(base: str, name: str) -> pd.DataFrame:
+    return duckdb_result_sql(base, statement(name))
 
 
 def _norm(v):
