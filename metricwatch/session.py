@@ -10,17 +10,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_CONF = {
-    # Runtime re-planning: coalesces small shuffles, turns joins with a small
-    # measured side into broadcasts and splits skewed join partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Per-day upserts rewrite only the partitions they touch.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of this session, if one is configured."""
     sc = spark.sparkContext

@@ -1,6 +1,7 @@
 """Plan shape: facts are pruned at the scan, joins are hash or sort-merge, Python only in the forest."""
 
 import os
+import re
 
 from metricwatch.plans import entrypoints as E
 
@@ -12,12 +13,12 @@ def plan(df) -> str:
 def test_junk_filter_and_columns_reach_the_scan(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     text = plan(E.report_top_return_skus(spark, base))
-    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
-    sales_scan = next(line for line in scans if "invoice_lines" in line)
+    scans = re.findall(r"FileScan parquet .*?ReadSchema: struct<[^>]*>", text, re.S)
+    sales_scan = next(s for s in scans if "invoice_lines" in s)
     assert "GreaterThanOrEqual(UnitPrice,0.0)" in sales_scan and "LessThan(Quantity,0)" in sales_scan
-    assert "ReadSchema: struct<StockCode:string,Quantity:bigint,UnitPrice:double>" in sales_scan
-    products_scan = next(line for line in scans if "products" in line)
-    assert "ReadSchema: struct<StockCode:string>" in products_scan
+    assert sales_scan.endswith("ReadSchema: struct<StockCode:string,Quantity:bigint,UnitPrice:double>")
+    products_scan = next(s for s in scans if "products" in s)
+    assert products_scan.endswith("ReadSchema: struct<StockCode:string>")
 
 
 def test_cause_ranking_has_no_cartesian_or_nested_loop_join(spark, data_dir):
