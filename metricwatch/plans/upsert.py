@@ -5,7 +5,7 @@ facts: the fact tables are cut to those days by a broadcast semi-join on the
 day column (the day list is bounded by the calendar) before any aggregation.
 The day-level tables are then re-merged, one row per day, so rolling
 baselines of later rows that a change reaches are recomputed too, and the
-result equals a full rebuild. Only day partitions whose rows changed are
+result equals a full rebuild. Only month partitions holding a changed row are
 rewritten, and a second run of the same merge finds nothing to change.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from metricwatch.operators import kpis as K
 from metricwatch.schemas import DAILY_KPI_COLUMNS
 from metricwatch.session import materialize
-from metricwatch.streaming.state import read_days, upsert_days
+from metricwatch.streaming.state import month_of, read_days, upsert_days
 
 SALES_SIDE = (
     "GrossRevenue", "NetRevenue", "TotalCost", "Orders", "UnitsSold", "ReturnUnits", "ReturnRows",
@@ -66,7 +66,7 @@ def changed_days(merged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def write_merge(merged: DataFrame, stored_path: str) -> int:
-    """Rewrite only the changed day partitions of the stored table; returns how many days changed."""
+    """Rewrite only the months of the stored table that hold a changed day; returns the changed days."""
     spark = merged.sparkSession
     stored = read_days(spark, stored_path)
     if stored is None:
@@ -77,5 +77,7 @@ def write_merge(merged: DataFrame, stored_path: str) -> int:
     if n:
         # The new rows are computed from the stored files, so they are
         # materialised before those files' partitions are replaced.
-        upsert_days(materialize(merged.join(F.broadcast(changed), "Date", "left_semi")), stored_path)
+        months = changed.select(month_of(F.col("Date")).alias("_m")).distinct()
+        rows = merged.join(F.broadcast(months), month_of(F.col("Date")) == F.col("_m"), "left_semi")
+        upsert_days(materialize(rows), stored_path)
     return n

@@ -8,7 +8,7 @@ the final tables do not depend on how the input was split into batches.
 
 Day-level KPIs need exact distinct counts, which cannot be merged from daily
 numbers, so the sales job keeps the distinct (day, invoice) and (day,
-customer) keys of every batch and recounts only the days a batch touches.
+customer) keys of every batch and recounts only the months a batch touches.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from metricwatch.operators import kpis as K
 from metricwatch.schemas import INVENTORY_KPI_COLUMNS, RAW_SCHEMAS, SALES_DAY_COLUMNS
 from metricwatch.session import work_dir
 from metricwatch.sources import read_raw, stream_raw
-from metricwatch.streaming.state import read_days, touched_days, upsert_days, write_batch
+from metricwatch.streaming.state import read_days, touched_months, upsert_days, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -119,10 +119,10 @@ def update_sales_days(spark: SparkSession, batch: DataFrame, products: DataFrame
     paths = {k: os.path.join(out, k) for k in ("sales_sums", "sales_invoices", "sales_customers", "sales_days")}
     for part, key in zip(sales_partials(enriched), ("sales_sums", "sales_invoices", "sales_customers")):
         write_batch(part, paths[key], batch_id)
-    days = touched_days(enriched)
+    months = touched_months(enriched)
     enriched.unpersist()
-    if days:
-        stored = [read_days(spark, paths[k], days) for k in ("sales_sums", "sales_invoices", "sales_customers")]
+    if months:
+        stored = [read_days(spark, paths[k], months) for k in ("sales_sums", "sales_invoices", "sales_customers")]
         customers = stored[2] if stored[2] is not None else spark.createDataFrame([], "Date date, CustomerID double")
         upsert_days(sales_days(stored[0], stored[1], customers), paths["sales_days"])
 
@@ -148,9 +148,9 @@ def update_refund_days(spark: SparkSession, batch: DataFrame, out: str, batch_id
         F.sum(money_units(F.col("RefundAmount"))).alias("RefundAmount"), F.count(F.lit(1)).alias("Claims")
     )
     write_batch(part, os.path.join(out, "refund_parts"), batch_id)
-    days = touched_days(part)
-    if days:
-        stored = read_days(spark, os.path.join(out, "refund_parts"), days)
+    months = touched_months(part)
+    if months:
+        stored = read_days(spark, os.path.join(out, "refund_parts"), months)
         upsert_days(
             stored.groupBy("Date").agg(
                 from_units(F.sum("RefundAmount")).alias("RefundAmount"),
@@ -177,9 +177,9 @@ def update_inventory_days(spark: SparkSession, batch: DataFrame, out: str, batch
         F.sum(money_units(F.col("OnHandQty"))).alias("TotalOnHand"),
     )
     write_batch(part, os.path.join(out, "inventory_parts"), batch_id)
-    days = touched_days(part)
-    if days:
-        stored = read_days(spark, os.path.join(out, "inventory_parts"), days)
+    months = touched_months(part)
+    if months:
+        stored = read_days(spark, os.path.join(out, "inventory_parts"), months)
         agg = stored.groupBy("Date").agg(
             F.sum("Snapshots").cast("bigint").alias("Snapshots"),
             F.sum("NegativeStockCount").cast("bigint").alias("NegativeStockCount"),
