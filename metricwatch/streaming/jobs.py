@@ -242,16 +242,19 @@ def start_drift_alerts(
     """Maintain day state from the four streams and refresh the alert table after each batch.
 
     ``sources`` maps 'invoice_lines', 'return_lines', 'web_sessions' and
-    'stock_snapshots' to streaming DataFrames. Refreshes are serialised so
-    that concurrent batches never interleave their writes of the alert table.
+    'stock_snapshots' to streaming DataFrames. Batch handlers are serialised
+    on the driver (each batch's jobs still run in parallel on the cluster), so
+    a refresh never reads a day table that another stream is replacing.
     """
     spark = products.sparkSession
     lock = threading.Lock()
 
     def refreshing(update: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            update(batch, batch_id)
+            # A refresh reads every stream's day tables, so no day table may be
+            # replaced while it runs: updates and refreshes take turns.
             with lock:
+                update(batch, batch_id)
                 refresh_alerts(spark, out)
 
         return handle
