@@ -154,9 +154,14 @@ def approx_daily_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_sample(spark: SparkSession, base: str) -> DataFrame:
-    """The seeded sample, also registered with the daily KPIs as SQL views."""
-    sample = _sales_sample(_enriched(spark, base))
-    jobs.register_views(_daily(spark, base), sample)
+    """The seeded sample, also registered with the daily KPIs as SQL views.
+
+    The daily view is registered as a plan; it is computed only when queried.
+    """
+    lines = read_raw(spark, base, "invoice_lines").count()  # from Parquet footers, no data read
+    sample = _sales_sample(_enriched(spark, base), rows_hint=lines)
+    c = _clean(spark, base)
+    jobs.register_views(K.daily_kpis(c.sales, c.products, c.sessions, c.returns), sample)
     return sample
 
 

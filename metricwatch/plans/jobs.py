@@ -131,7 +131,7 @@ def run_kpis(spark: SparkSession, clean: CleanTables, out: str, export: str | No
         write_table(df, path)
         written[name] = _rows(spark, path)
     sample_path = os.path.join(out, "sales_sample")
-    write_table(sales_sample(enriched), sample_path)
+    write_table(sales_sample(enriched, rows_hint=clean.sales.count()), sample_path)
     written["sales_sample"] = _rows(spark, sample_path)
     register_views(spark.read.parquet(os.path.join(out, "daily_kpis")), spark.read.parquet(sample_path))
     if export:

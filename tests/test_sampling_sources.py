@@ -51,3 +51,11 @@ def test_csv_reader_nulls_missing_tokens(spark, scratch):
         f.write('a,b\nN/A,1\n"x ""y""",2\n,3\nNone,\n')
     df = read_csv_table(spark, path, spark.createDataFrame([], "a string, b int").schema)
     assert [tuple(r) for r in df.collect()] == [(None, 1), ('x "y"', 2), (None, 3), (None, None)]
+
+
+def test_sample_with_a_wrong_row_hint_is_still_exact(spark):
+    df = spark.range(3000).select((F.col("id") * 7).alias("k"))
+    exact = sorted(tuple(r) for r in seeded_sample(df, 400, 42).collect())
+    for hint in (10, 3000, 10**9):
+        assert sorted(tuple(r) for r in seeded_sample(df, 400, 42, rows_hint=hint).collect()) == exact
+    assert seeded_sample(df, 5000, 42, rows_hint=10**6).count() == 3000
