@@ -33,7 +33,7 @@ def round_even(x: Column, digits: int) -> Column:
 
 
 def round_away(x: Column, digits: int) -> Column:
-    """Round halves away from zero, as SQLite's ROUND does."""
+    """Round halves away from zero (the usual display rounding of reports)."""
     scale = float(10**digits)
     return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale
 

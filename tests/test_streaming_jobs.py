@@ -90,3 +90,17 @@ def test_clean_all_reports_rows_in_and_out(spark, data_dir, scratch):
     junk = E.sales_junk_rows(spark, base).count()
     assert rows["sales"] == (raw, raw - junk)
     assert all(i == o for s, (i, o) in rows.items() if s != "sales")
+
+
+def test_dashboard_exports_read_back_exactly(spark, data_dir, scratch):
+    from metricwatch.sources.tables import read_csv_export
+
+    base = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "dash")
+    counts = {r.Name: r.Rows for r in jobs.export_dashboard(spark, base, out).collect()}
+    assert set(counts) == {"daily_kpis", "inventory_kpis", "supplier_kpis", "drift_alerts", "root_causes"}
+    for name, table, _ in jobs.EXPORT_TABLES:
+        stage = spark.read.parquet(os.path.join(out, "stages", table))
+        back = read_csv_export(spark, os.path.join(out, name), stage.schema)
+        assert counts[name] == stage.count()
+        assert not diff(back.toPandas(), stage.toPandas())
