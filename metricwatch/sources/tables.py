@@ -21,17 +21,29 @@ from metricwatch.schemas import RAW_SCHEMAS
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A")
 
 
-def _table_path(base: str, name: str) -> str:
-    """``base/name.parquet`` if it exists, else ``base/name`` (a folder of parts)."""
-    file_path = os.path.join(base, f"{name}.parquet")
-    if base.startswith(("/", "file:")) and not os.path.exists(file_path.removeprefix("file:")):
-        return os.path.join(base, name)
-    return file_path
+def _exists(path: str) -> bool:
+    return os.path.exists(path.removeprefix("file:"))
+
+
+def _local(base: str) -> bool:
+    return base.startswith(("/", "file:")) or "://" not in base
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one raw input table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(_table_path(base, name))
+    """Read one raw input table with its declared schema.
+
+    ``base/name.parquet`` (a file or a folder of parts) is the usual layout;
+    on a local or mounted folder, ``base/name`` (Parquet parts) and
+    ``base/name.csv`` (headed CSV, read with :func:`read_csv_table`) are
+    accepted too.
+    """
+    parquet = os.path.join(base, f"{name}.parquet")
+    if _local(base) and not _exists(parquet):
+        csv = os.path.join(base, f"{name}.csv")
+        if _exists(csv):
+            return read_csv_table(spark, csv, RAW_SCHEMAS[name])
+        parquet = os.path.join(base, name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(parquet)
 
 
 def stream_raw(

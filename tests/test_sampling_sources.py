@@ -59,3 +59,20 @@ def test_sample_with_a_wrong_row_hint_is_still_exact(spark):
     for hint in (10, 3000, 10**9):
         assert sorted(tuple(r) for r in seeded_sample(df, 400, 42, rows_hint=hint).collect()) == exact
     assert seeded_sample(df, 5000, 42, rows_hint=10**6).count() == 3000
+
+
+def test_raw_csv_input_is_read_with_its_schema(spark, scratch):
+    import datetime as dt
+
+    from metricwatch.operators.clean import clean_sessions
+    from metricwatch.sources import read_raw
+
+    # made-up daily traffic rows for the test
+    with open(scratch + "/web_sessions.csv", "w") as f:
+        f.write("Date,Sessions,UniqueVisitors,Channel,Device\n")
+        f.write("2011-01-18,2225.0,1900,PAID,\n2011-01-19,,1850,Paid Search,MOBILE\n2011-01-20,NA,1800,organic,desktop\n")
+    rows = clean_sessions(read_raw(spark, scratch, "web_sessions")).orderBy("Date").collect()
+    assert [r.Date for r in rows] == [dt.date(2011, 1, 18), dt.date(2011, 1, 19), dt.date(2011, 1, 20)]
+    assert [r.Sessions for r in rows] == [2225.0, 2225.0, 2225.0]
+    assert [(r.ChannelClean, r.DeviceClean) for r in rows] == [
+        ("Paid Search", "Unknown"), ("Paid Search", "Mobile"), ("Organic", "Desktop")]
