@@ -2,7 +2,6 @@
 
 from metricwatch.functions.dates import weekday_name, year_month, year_week
 from metricwatch.functions.numeric import (
-    MONEY,
     from_units,
     money_sum,
     money_units,
@@ -14,7 +13,6 @@ from metricwatch.functions.numeric import (
 from metricwatch.functions.text import map_values, normalize_code, strip_text, title_case
 
 __all__ = [
-    "MONEY",
     "from_units",
     "money_units",
     "map_values",

@@ -13,7 +13,6 @@ from metricwatch.functions.text import strip_text
 # bound is 9.2e12 pounds per group; past it ANSI mode raises instead of
 # wrapping.
 MONEY_SCALE = 1_000_000.0
-MONEY = "decimal(28,6)"
 
 
 def to_number(c: str | Column) -> Column:

@@ -17,12 +17,6 @@ from metricwatch.functions import from_units, money_sum, money_units, ratio_pct
 from metricwatch.operators.timeseries import add_baselines
 from metricwatch.schemas import DAILY_KPI_COLUMNS
 
-SALES_MEASURES = (
-    "GrossRevenue", "NetRevenue", "TotalCost", "Orders", "UnitsSold", "ReturnUnits", "ReturnRows",
-    "UniqueCustomers",
-)
-
-
 def enrich_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Attach product cost, supplier and category to clean sales lines.
 

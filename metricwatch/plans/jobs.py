@@ -20,7 +20,6 @@ from metricwatch.operators import forest as FO
 from metricwatch.operators import kpis as K
 from metricwatch.operators import quality as Q
 from metricwatch.operators.sampling import sales_sample
-from metricwatch.schemas import ALERT_SCHEMA
 from metricwatch.sources import RawInputs, read_raw_inputs, write_csv_export, write_table
 from metricwatch.sources.tables import read_csv_export
 
@@ -229,7 +228,3 @@ def export_dashboard(spark: SparkSession, raw_base: str, out: str) -> DataFrame:
         write_csv_export(spark.read.parquet(os.path.join(stages, table)), target, keys)
         rows.append((name, read_csv_export(spark, target, spark.read.parquet(os.path.join(stages, table)).schema).count()))
     return _counts(spark, rows, "Name string, Rows bigint")
-
-
-def empty_alerts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ALERT_SCHEMA)
