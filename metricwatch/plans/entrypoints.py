@@ -47,59 +47,73 @@ def _inventory_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice lines cleaned for analysis: return flag, line amounts, calendar keys; junk lines dropped."""
     return CL.clean_sales(read_raw(spark, base, "invoice_lines"))
 
 
 def clean_products(spark: SparkSession, base: str) -> DataFrame:
+    """Product list with normalised codes, supplier and category labels, repaired cost and lead time."""
     return CL.clean_products(read_raw(spark, base, "products"))
 
 
 def clean_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Stock counts with parsed quantities, cleaned warehouse names and stock-issue flags."""
     return CL.clean_inventory(read_raw(spark, base, "stock_snapshots"))
 
 
 def clean_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Daily traffic with parsed, gap-filled counts and cleaned channel and device labels."""
     return CL.clean_sessions(read_raw(spark, base, "web_sessions"))
 
 
 def clean_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Refund claims with a normalised code, a cleaned reason and the booking day."""
     return CL.clean_returns(read_raw(spark, base, "return_lines"))
 
 
 def sales_junk_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The raw invoice lines that cleaning drops, each with the rule that dropped it."""
     return CL.sales_junk_rows(read_raw(spark, base, "invoice_lines"))
 
 
 def product_key_check(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned codes on more than one product row (each would multiply sales lines in the cost join)."""
     return Q.product_key_check(clean_products(spark, base))
 
 
 def session_date_check(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic dates on more than one row (each would multiply daily KPI rows)."""
     return Q.session_date_check(read_raw(spark, base, "web_sessions"))
 
 
 def dq_sales(spark: SparkSession, base: str) -> DataFrame:
+    """One-row quality profile of clean sales."""
     return Q.dq_sales(clean_sales(spark, base))
 
 
 def dq_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """One-row quality profile of clean stock counts."""
     return Q.dq_inventory(clean_inventory(spark, base))
 
 
 def dq_suppliers(spark: SparkSession, base: str) -> DataFrame:
+    """Product rows per cleaned supplier name."""
     return Q.dq_suppliers(clean_products(spark, base))
 
 
 def dq_return_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency, share and rank of cleaned return reasons."""
     return Q.dq_return_reasons(clean_returns(spark, base))
 
 
 def orphan_refund_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days with refunds but no sales, whose refunds the daily KPI table cannot show."""
     c = _clean(spark, base)
     return Q.orphan_refund_days(c.returns, c.sales)
 
 
 def unmatched_sales_skus(spark: SparkSession, base: str) -> DataFrame:
+    """Sold codes without a product row, whose cost is estimated."""
     c = _clean(spark, base)
     return Q.unmatched_sales_skus(c.sales, c.products)
 
@@ -108,10 +122,12 @@ def unmatched_sales_skus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Clean sales lines with product cost, supplier, category, line cost and line profit."""
     return _enriched(spark, base)
 
 
 def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """The 23-column daily KPI table with seven-row rolling baselines (computed once per call)."""
     return _daily(spark, base)
 
 
@@ -126,30 +142,37 @@ def daily_refunds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def supplier_weekly_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, units, mean price and invoices per week and supplier."""
     return K.supplier_weekly_kpis(_enriched(spark, base))
 
 
 def inventory_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot, negative and missing counts, stock on hand and inconsistency rate per day."""
     return _inventory_daily(spark, base)
 
 
 def country_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Sales-side daily KPIs per country with per-country baselines."""
     return K.country_daily_kpis(_enriched(spark, base))
 
 
 def warehouse_inventory_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory daily KPIs per cleaned warehouse."""
     return K.warehouse_inventory_kpis(_clean(spark, base).inventory)
 
 
 def category_daily_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Profit per category and day with its share of the day's profit."""
     return K.category_daily_profit(_enriched(spark, base))
 
 
 def session_channel_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Days, sessions and share per cleaned channel and device."""
     return K.session_channel_mix(clean_sessions(spark, base))
 
 
 def approx_daily_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based daily distinct invoices and customers for very large histories."""
     return K.approx_daily_distinct_counts(clean_sales(spark, base))
 
 
@@ -169,50 +192,62 @@ def sales_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profit_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose profit departs from its trailing 14-row history."""
     return D.profit_drift_alerts(_daily(spark, base))
 
 
 def conversion_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose conversion rate departs from its trailing 14-row history."""
     return D.conversion_drift_alerts(_daily(spark, base))
 
 
 def refund_spike_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose refund rate jumps above its trailing history and 7-row mean."""
     return D.refund_spike_alerts(_daily(spark, base))
 
 
 def inventory_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot days whose inconsistency rate departs from its trailing 10-row history."""
     return D.inventory_drift_alerts(_inventory_daily(spark, base))
 
 
 def multi_kpi_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """The most isolated 5% of days on four KPIs together, by isolation forest."""
     return FO.multi_kpi_anomalies(_daily(spark, base))
 
 
 def country_multi_kpi_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Isolation-forest anomalies per country's daily sales KPIs."""
     return FO.country_multi_kpi_anomalies(materialize(country_daily_kpis(spark, base)))
 
 
 def drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The ordered alert table: four z-score rules and the isolation forest."""
     return jobs.detect(_daily(spark, base), _inventory_daily(spark, base), with_forest=True)
 
 
 def drift_alerts_rules_only(spark: SparkSession, base: str) -> DataFrame:
+    """The ordered alert table from the four z-score rules alone."""
     return jobs.detect(_daily(spark, base), _inventory_daily(spark, base), with_forest=False)
 
 
 def country_profit_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The profit rule run on each country's daily series."""
     return D.country_profit_drift_alerts(country_daily_kpis(spark, base))
 
 
 def warehouse_inventory_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The inventory rule run on each warehouse's daily series."""
     return D.warehouse_inventory_drift_alerts(warehouse_inventory_kpis(spark, base))
 
 
 def supplier_weekly_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Weeks whose supplier revenue departs from that supplier's weekly history."""
     return D.supplier_weekly_drift(supplier_weekly_kpis(spark, base))
 
 
 def event_rolling_zscores(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly event counts per event type with trailing z-scores."""
     return D.event_rolling_zscores(read_raw(spark, base, "events"))
 
 
@@ -220,35 +255,43 @@ def event_rolling_zscores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One rule-based alert per day and KPI, High preferred (computed once per call)."""
     return materialize(D.dedupe_alerts(drift_alerts_rules_only(spark, base)))
 
 
 def refund_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Refunds before each profit alert against the weeks before, and their lift score."""
     return C.refund_lift(dedupe_alerts(spark, base), clean_returns(spark, base))
 
 
 def top_returned_skus_by_alert(spark: SparkSession, base: str) -> DataFrame:
+    """The five most-returned codes in the eight days up to each profit alert."""
     return C.top_returned_skus_by_alert(dedupe_alerts(spark, base), clean_sales(spark, base), clean_products(spark, base))
 
 
 def order_volume_decline(spark: SparkSession, base: str) -> DataFrame:
+    """Whether distinct invoices fell before each profit alert."""
     return C.order_volume_decline(dedupe_alerts(spark, base), clean_sales(spark, base))
 
 
 def explain_profit_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked candidate causes of each profit alert."""
     c = _clean(spark, base)
     return C.explain_profit_alerts(dedupe_alerts(spark, base), c.sales, c.products, c.returns)
 
 
 def explain_conversion_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The four prior causes of each conversion alert with the day's evidence."""
     return C.explain_conversion_alerts(dedupe_alerts(spark, base), _daily(spark, base))
 
 
 def explain_refund_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Top return reasons and the most refunded code behind each refund spike."""
     return C.explain_refund_alerts(dedupe_alerts(spark, base), clean_returns(spark, base))
 
 
 def explain_inventory_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The three prior causes of each stock-inconsistency alert."""
     return C.explain_inventory_alerts(dedupe_alerts(spark, base))
 
 
@@ -258,16 +301,19 @@ def _explain(spark: SparkSession, base: str, alerts: DataFrame, daily: DataFrame
 
 
 def explain_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The four most probable causes of every alert, forest alerts included."""
     daily = _daily(spark, base)
     alerts = materialize(D.dedupe_alerts(jobs.detect(daily, _inventory_daily(spark, base), with_forest=True)))
     return _explain(spark, base, alerts, daily)
 
 
 def explain_alerts_rules_only(spark: SparkSession, base: str) -> DataFrame:
+    """The four most probable causes of every rule-based alert."""
     return _explain(spark, base, dedupe_alerts(spark, base), _daily(spark, base))
 
 
 def alert_kpi_context(spark: SparkSession, base: str) -> DataFrame:
+    """Each alert with its day's KPI values."""
     return C.alert_kpi_context(dedupe_alerts(spark, base), _daily(spark, base), _inventory_daily(spark, base))
 
 
@@ -275,34 +321,42 @@ def alert_kpi_context(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_profit_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily profit, margin, revenue and refunds rounded for display."""
     return R.report_profit_trend(_daily(spark, base))
 
 
 def report_conversion_check(spark: SparkSession, base: str) -> DataFrame:
+    """Conversion against its seven-row mean, with the gap in percent."""
     return R.report_conversion_check(_daily(spark, base))
 
 
 def report_refund_spikes(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose refund rate is over two deviations above its mean, highest first."""
     return R.report_refund_spikes(_daily(spark, base))
 
 
 def report_top_return_skus(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty codes with the largest refunded value."""
     return R.report_top_return_skus(_enriched(spark, base))
 
 
 def report_recent_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """The last sixty daily KPI rows."""
     return R.report_recent_daily_kpis(_daily(spark, base))
 
 
 def report_recent_inventory_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """The thirty latest inventory KPI days."""
     return R.report_recent_inventory_kpis(_inventory_daily(spark, base))
 
 
 def report_kpi_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and range of every daily KPI."""
     return R.report_kpi_stats(_daily(spark, base))
 
 
 def report_trend_series(spark: SparkSession, base: str) -> DataFrame:
+    """Long-form chart points marked where an alert fired."""
     daily = _daily(spark, base)
     inv = materialize(_inventory_daily(spark, base))
     alerts = jobs.detect(daily, inv, with_forest=False)
@@ -310,10 +364,12 @@ def report_trend_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_alert_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Alert counts and date range per KPI and severity."""
     return R.report_alert_summary(drift_alerts(spark, base))
 
 
 def report_top_causes(spark: SparkSession, base: str) -> DataFrame:
+    """How often each cause ranks first, and its mean probability then."""
     return R.report_top_causes(explain_alerts(spark, base))
 
 
@@ -321,16 +377,20 @@ def report_top_causes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_all(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the five clean tables and four quality tables; returns rows in and out."""
     return jobs.clean_all(spark, base, out or work_dir(spark, "clean_all"))
 
 
 def kpi_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the KPI tables and the SQL sample from raw inputs; returns rows written."""
     return jobs.kpi_refresh(spark, base, out or work_dir(spark, "kpi_refresh"))
 
 
 def full_refresh_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run cleaning, KPIs, detection and cause ranking, writing every stage; returns rows written."""
     return jobs.full_refresh_run(spark, base, out or work_dir(spark, "full_refresh_run"))
 
 
 def export_dashboard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish KPI, alert and cause tables as headed CSV; returns data rows per file."""
     return jobs.export_dashboard(spark, base, out or work_dir(spark, "export_dashboard"))
