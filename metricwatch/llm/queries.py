@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.llm import jaccard, linedup, mixing, packing, quality
+from metricwatch.llm import extraction, jaccard, linedup, mixing, neighbours, packing, quality, surrogates, tokens, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +50,37 @@ def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records as they read back."""
+    found = warc.read_archives(warc.write_archives(_table(spark, folder, "pages")))
+    return found.select(
+        F.col("page").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", "refers_to",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for personal data, under the key in SURROGATE_KEY."""
+    key = os.environ.get("SURROGATE_KEY", "not secret").encode()
+    return surrogates.replace_personal(_table(spark, folder, "documents"), key)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to compressed files and describe each document as it reads back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = tokens.read_tokens(tokens.write_tokens(_table(spark, folder, "documents"), tokenizer))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

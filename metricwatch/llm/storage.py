@@ -1,12 +1,18 @@
 """Intermediate tables and files in the folder that all executors of a session share."""
 
-from __future__ import annotations
 
+import uuid
+
+import numpy as np
+import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from metricwatch.session import work_dir
 
+KEYS_PER_SHARD = 32  # keys that decide about the borders of ordered shards
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
@@ -26,3 +32,43 @@ def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(uri)
+
+
+def ordered_shards(df: DataFrame, key: str, weight: Column, target: int) -> DataFrame:
+    """Add ``shard``: neighbouring keys together, about ``target`` of ``weight`` in each.
+
+    The borders come from keys picked by hash, some for each shard, so the same rows always make the
+    same shards, however Spark deals them. Null keys are in the first shard.
+    """
+    rows, total = df.agg(F.count("*"), F.sum(weight)).first()
+    shards = (total or 0) // target + 1
+    picked = min(1.0, KEYS_PER_SHARD * shards / max(1, rows))
+    chance = F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
+    keys = sorted(r[0] for r in df.where(F.col(key).isNotNull() & (chance < picked)).select(key).collect()) if shards > 1 else []
+    borders = np.array([keys[k * len(keys) // shards] for k in range(1, shards)] if keys else [], np.int64)
+
+    @F.pandas_udf("long")
+    def shard(found: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, found.fillna(-(1 << 63)).to_numpy(np.int64), side="right"))
+
+    return df.withColumn("shard", shard(F.col(key).cast("long")))
+
+
+def write_whole(folder: str, name: str, data: bytes) -> str:
+    """Write a file under a temporary name and then give it its own; readers never see a part of it.
+
+    A repeated task writes the same bytes again.
+    """
+    files, path = shared_file(folder)
+    files.create_dir(path)
+    waiting = f"{path}/.{name}.{uuid.uuid4().hex}"
+    with files.open_output_stream(waiting, compression=None) as out:
+        out.write(data)
+    files.move(waiting, f"{path}/{name}")
+    return f"{folder}/{name}"
+
+
+def read_whole(uri: str) -> bytes:
+    files, path = shared_file(uri)
+    with files.open_input_stream(path, compression=None) as data:
+        return data.read()
