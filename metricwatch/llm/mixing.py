@@ -153,7 +153,8 @@ def mix(
             (F.least(end, F.col("start") + F.col("size")) - F.greatest(first, F.col("start"))).alias("n_words"),
         )
     )
-    spans = pieces.join(slots, ["key", "block"]).select("shard", "slot", "id", "source", "first_word", "n_words")
+    # Slots grow with the words, but look small to the planner, which sees them before they are listed.
+    spans = pieces.join(slots.hint("merge"), ["key", "block"]).select("shard", "slot", "id", "source", "first_word", "n_words")
     return Mix(sized.select("id", "source", "size"), sources, spans)
 
 
