@@ -9,6 +9,7 @@ from metricwatch.functions.numeric import (
     round_away,
     round_even,
     to_number,
+    units_sum,
 )
 from metricwatch.functions.text import map_values, normalize_code, strip_text, title_case
 
@@ -24,6 +25,7 @@ __all__ = [
     "strip_text",
     "title_case",
     "to_number",
+    "units_sum",
     "weekday_name",
     "year_month",
     "year_week",

@@ -9,20 +9,24 @@ from metricwatch.functions.text import strip_text
 
 # Money is summed as whole micro-units (1e-6 pound) in a long: integer sums are
 # exact, so totals do not depend on the order in which partitions combine,
-# and they stay on Spark's fast primitive path, unlike wide decimals. The
-# bound is 9.2e12 pounds per group; past it ANSI mode raises instead of
-# wrapping.
-MONEY_SCALE = 1_000_000.0
+# and they stay on Spark's fast primitive path, unlike wide decimals. Whole
+# pounds and the rest are summed apart, so a group can hold 9.2e18 pounds.
+# Amounts below half a millionth count as 0.
+MONEY_SCALE = 1_000_000
+
+_PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def to_number(c: str | Column) -> Column:
-    """Parse text as a double; junk, blanks and NaN become null.
+    """Parse plain decimal text, with or without an exponent, as a double; all else is null.
 
-    Going through double matters: '17850.0' cast straight to bigint is null.
+    Going through double matters: '17850.0' cast straight to bigint is null. A
+    cast alone would also take '12f', '0x1p3' and 'inf'.
     """
     col = F.col(c) if isinstance(c, str) else c
-    parsed = strip_text(col.cast("string")).try_cast("double")
-    return F.when(F.isnan(parsed), None).otherwise(parsed)
+    text = strip_text(col.cast("string"))
+    parsed = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(parsed) < float("inf"), parsed)
 
 
 def round_even(x: Column, digits: int) -> Column:
@@ -42,6 +46,13 @@ def money_units(x: Column) -> Column:
     return F.rint(x * MONEY_SCALE).cast("long")
 
 
+def units_sum(x: Column) -> Column:
+    """Exact sum of a money column in micro-units, as decimal(38,0); null when there is no value."""
+    units, scale = money_units(x), F.lit(MONEY_SCALE)
+    pounds = F.sum(F.call_function("div", units, scale)).cast("decimal(20,0)")
+    return (pounds * scale + F.sum(units % scale)).cast("decimal(38,0)")
+
+
 def from_units(total: Column) -> Column:
     """Pounds from a sum of micro-units; an empty (null) sum is 0."""
     return F.coalesce(total, F.lit(0).cast("long")).cast("double") / MONEY_SCALE
@@ -49,7 +60,7 @@ def from_units(total: Column) -> Column:
 
 def money_sum(x: Column) -> Column:
     """Exact, order-independent sum of a money column; nulls skipped, empty is 0."""
-    return from_units(F.sum(money_units(x)))
+    return from_units(units_sum(x))
 
 
 def ratio_pct(num: Column, den: Column, otherwise: Column | None = None) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import from_units, money_units, round_even, weekday_name
+from metricwatch.functions import from_units, round_even, units_sum, weekday_name
 from metricwatch.schemas import CAUSE_COLUMNS
 
 ALERT_KEYS = ("AlertDate", "KPI", "Severity")
@@ -48,10 +48,6 @@ def _in_spans(facts: DataFrame, spans: DataFrame) -> DataFrame:
     return facts.join(spans, facts["Date"] == spans["Day"]).drop("Day")
 
 
-def _units(c: str) -> Column:
-    return money_units(F.col(c))
-
-
 def refund_lift(alerts: DataFrame, returns: DataFrame) -> DataFrame:
     """Refunds of the 8 days up to each profit alert against the 14 days before, and their lift."""
     profit = alerts_of(alerts, "Profit")
@@ -59,8 +55,8 @@ def refund_lift(alerts: DataFrame, returns: DataFrame) -> DataFrame:
     facts = _in_spans(returns.select("Date", "RefundAmount"), spans)
     recent = F.col("Back") <= config.RECENT_DAYS
     sums = facts.groupBy("AlertDate").agg(
-        F.sum(F.when(recent, _units("RefundAmount"))).alias("_recent"),
-        F.sum(F.when(~recent, _units("RefundAmount"))).alias("_base"),
+        units_sum(F.when(recent, F.col("RefundAmount"))).alias("_recent"),
+        units_sum(F.when(~recent, F.col("RefundAmount"))).alias("_base"),
     )
     out = profit.select("AlertDate").join(sums, "AlertDate", "left")
     r = from_units(F.col("_recent"))
@@ -88,7 +84,7 @@ def top_returned_skus_by_alert(
     returned = _in_spans(sales.where(F.col("IsReturn")).select("Date", "StockCode", "LineRevenueAbs"), spans)
     facts = returned.join(products.select("StockCode"), "StockCode", "left")
     amounts = facts.groupBy("AlertDate", "StockCode").agg(
-        from_units(F.sum(_units("LineRevenueAbs"))).alias("Amount")
+        from_units(units_sum(F.col("LineRevenueAbs"))).alias("Amount")
     )
     w = Window.partitionBy("AlertDate").orderBy(F.col("Amount").desc(), F.col("StockCode"))
     ranked = amounts.withColumn("Rank", F.row_number().over(w).cast("int"))
@@ -247,7 +243,7 @@ def explain_refund_alerts(alerts: DataFrame, returns: DataFrame, k: int = config
         F.col("ReturnReasonClean").alias("EvidenceText"),
     )
     skus = facts.groupBy(*ALERT_KEYS, "StockCode").agg(
-        from_units(F.sum(_units("RefundAmount"))).alias("_amt")
+        from_units(units_sum(F.col("RefundAmount"))).alias("_amt")
     )
     skus = skus.withColumn("_r", F.row_number().over(alert.orderBy(F.col("_amt").desc(), F.col("StockCode"))))
     sku_rows = skus.where(F.col("_r") == 1).select(
@@ -306,40 +302,40 @@ def describe_causes(causes: DataFrame) -> DataFrame:
     code = F.col("CauseCode")
     lookup = F.create_map(*[F.lit(x) for kv in CAUSE_TEXT.items() for x in kv])
     cause = (
-        F.when(code == "return_reason", F.concat(F.lit("Return reason: "), F.col("EvidenceText")))
-        .when(code == "sku_concentration", F.concat(F.lit("Refunds concentrated on SKU "), F.col("EvidenceText")))
+        F.when(code == "return_reason", F.concat(F.lit("Customers gave as reason: "), F.col("EvidenceText")))
+        .when(code == "sku_concentration", F.concat(F.lit("Most of the refunded money went to item "), F.col("EvidenceText")))
         .otherwise(F.try_element_at(lookup, code))
     )
     evidence = (
         F.when(
             code == "refund_lift",
             F.concat(
-                F.lit("Refunds in the last 8 days: "), _pounds(F.col("EvidenceNumber")),
-                F.lit(" against "), _pounds(F.col("EvidenceBaseline")), F.lit(" in the 14 days before"),
+                F.lit("8-day refund total "), _pounds(F.col("EvidenceNumber")),
+                F.lit("; the 14 days before that came to "), _pounds(F.col("EvidenceBaseline")),
             ),
         )
         .when(
             code == "sku_returns",
-            F.concat(F.lit("Top returned SKUs: "), F.col("EvidenceText"), F.lit("; top SKU "), _pounds(F.col("EvidenceNumber"))),
+            F.concat(F.lit("By returned value: "), F.col("EvidenceText"), F.lit("; the first accounts for "), _pounds(F.col("EvidenceNumber"))),
         )
-        .when(code == "order_decline", F.concat(F.lit("Distinct invoices in the last 8 days: "), F.col("EvidenceCount").cast("string")))
+        .when(code == "order_decline", F.concat(F.lit("8-day invoice count: "), F.col("EvidenceCount").cast("string")))
         .when(
             code == "traffic_mix",
             F.concat(
-                F.lit("Conversion "), F.format_number(F.col("EvidenceNumber"), 2), F.lit("% against a 7-row mean of "),
+                F.lit("Orders per visit stood at "), F.format_number(F.col("EvidenceNumber"), 2), F.lit("%, baseline "),
                 F.format_number(F.col("EvidenceBaseline"), 2), F.lit("%"),
             ),
         )
-        .when(code == "seasonality", F.concat(F.lit("Alert day is a "), F.col("EvidenceText")))
+        .when(code == "seasonality", F.concat(F.lit("It fell on a "), F.col("EvidenceText")))
         .when(
             code == "return_reason",
             F.concat(
-                F.format_number(F.col("Score") * 100, 0), F.lit("% of returns in the 4-day window ("),
-                F.col("EvidenceCount").cast("string"), F.lit(" claims)"),
+                F.format_number(F.col("Score") * 100, 0), F.lit("% share of the 4-day claims; n = "),
+                F.col("EvidenceCount").cast("string"),
             ),
         )
-        .when(code == "sku_concentration", F.concat(_pounds(F.col("EvidenceNumber")), F.lit(" refunded")))
-        .when(code == "multi_kpi", F.lit("Isolation forest flag"))
+        .when(code == "sku_concentration", F.concat(_pounds(F.col("EvidenceNumber")), F.lit(" paid back within 4 days")))
+        .when(code == "multi_kpi", F.lit("The day is easy to isolate from all others"))
         .otherwise(F.lit(""))
     )
     return causes.select(

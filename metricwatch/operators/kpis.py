@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import from_units, money_sum, money_units, ratio_pct
+from metricwatch.functions import from_units, money_sum, ratio_pct, units_sum
 from metricwatch.operators.timeseries import add_baselines
 from metricwatch.schemas import DAILY_KPI_COLUMNS
 
@@ -170,8 +170,8 @@ def category_daily_profit(enriched: DataFrame) -> DataFrame:
         money_sum(F.col("LineRevenue")).alias("NetRevenue"),
         money_sum(F.col("LineCost")).alias("TotalCost"),
         (
-            F.coalesce(F.sum(money_units(F.col("LineRevenue"))), F.lit(0))
-            - F.coalesce(F.sum(money_units(F.col("LineCost"))), F.lit(0))
+            F.coalesce(units_sum(F.col("LineRevenue")), F.lit(0))
+            - F.coalesce(units_sum(F.col("LineCost")), F.lit(0))
         ).alias("_ProfitUnits"),
     )
     day_total = F.sum("_ProfitUnits").over(Window.partitionBy("Date"))
@@ -195,14 +195,15 @@ def session_channel_mix(sessions: DataFrame) -> DataFrame:
     return mix.withColumn("Share", F.col("Days") / total)
 
 
-def approx_daily_distinct_counts(sales: DataFrame, rsd: float = config.APPROX_DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimates of daily distinct invoices and customers.
+def approx_daily_distinct_counts(sales: DataFrame, log_size: int = config.APPROX_DISTINCT_LOG_SIZE) -> DataFrame:
+    """HyperLogLog estimates of daily distinct invoices and customers.
 
     For histories too large for exact distinct counts: each day keeps a
     fixed-size sketch instead of every key, so the shuffle carries sketches,
-    not invoice numbers. ``rsd`` is the relative standard error.
+    not invoice numbers. Sketches have 2 to ``log_size`` cells and are exact for small days.
     """
+    estimate = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log_size)), F.lit(0)).cast("double")
     return sales.groupBy("Date").agg(
-        F.approx_count_distinct("InvoiceNo", rsd).cast("double").alias("Orders"),
-        F.approx_count_distinct("CustomerID", rsd).cast("double").alias("UniqueCustomers"),
+        estimate(F.col("InvoiceNo")).alias("Orders"),
+        estimate(F.col("CustomerID").cast("long")).alias("UniqueCustomers"),
     )

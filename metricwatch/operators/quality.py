@@ -14,7 +14,7 @@ class KeyCheckError(ValueError):
 
 
 def dq_sales(sales: DataFrame) -> DataFrame:
-    """One-row profile of clean sales: size, date range, distinct keys, returns and missing shares."""
+    """One-row profile of clean sales: size, date range, distinct keys, returns, missing shares (null without rows)."""
     rows = F.count(F.lit(1))
     return sales.agg(
         rows.alias("TotalRows"),
@@ -23,9 +23,9 @@ def dq_sales(sales: DataFrame) -> DataFrame:
         F.count_distinct("InvoiceNo").alias("UniqueInvoices"),
         F.count_distinct("StockCode").alias("UniqueSKUs"),
         F.count_if("IsReturn").alias("ReturnRows"),
-        round_even(F.count_if(F.col("CustomerID").isNull()) / rows * 100, 1).alias("MissingCustomerPct"),
+        round_even(F.try_divide(F.count_if(F.col("CustomerID").isNull()), rows) * 100, 1).alias("MissingCustomerPct"),
         round_even(
-            F.count_if(F.col("Description") == config.DESCRIPTION_MISSING) / rows * 100, 1
+            F.try_divide(F.count_if(F.col("Description") == config.DESCRIPTION_MISSING), rows) * 100, 1
         ).alias("MissingDescriptionPct"),
     )
 

@@ -25,7 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the shared checkpoint folder, else the warehouse folder."""
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_root(spark)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("executors can't share a local folder: set spark.checkpoint.dir to shared storage")
     return f"{root.rstrip('/')}/metricwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 

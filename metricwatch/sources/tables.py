@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from metricwatch.schemas import RAW_SCHEMAS
 
@@ -85,16 +85,18 @@ def read_raw_inputs(spark: SparkSession, base: str) -> RawInputs:
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; common "missing" tokens become null.
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Read headed CSV with a declared schema; common "missing" tokens become null in every column.
 
-    White space inside values is kept, and doubled quotes are unescaped.
+    White space inside values is kept, and doubled quotes are unescaped. Values
+    that don't fit their column's type stop the read. Files with line breaks
+    inside values need ``multi_line``, which reads each file in one task.
     """
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(StructType([StructField(f.name, StringType()) for f in schema.fields]))
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
@@ -103,9 +105,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        if field.dataType.typeName() == "string":
-            c = F.when(c.isin(*NULL_TOKENS), None).otherwise(c).alias(field.name)
-        cols.append(c)
+        cols.append(F.when(~c.isin(*NULL_TOKENS), c).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

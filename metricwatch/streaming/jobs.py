@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricwatch.functions import from_units, money_units, ratio_pct
+from metricwatch.functions import from_units, ratio_pct, units_sum
 from metricwatch.operators import clean as CL
 from metricwatch.operators import drift as D
 from metricwatch.operators import kpis as K
@@ -76,9 +76,9 @@ def sales_partials(enriched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     """Additive sums per day, and the distinct invoice and customer keys per day."""
     q = F.col("Quantity")
     sums = enriched.groupBy("Date").agg(
-        F.sum(money_units(F.col("LineRevenueAbs"))).alias("GrossRevenue"),
-        F.sum(money_units(F.col("LineRevenue"))).alias("NetRevenue"),
-        F.sum(money_units(F.col("LineCost"))).alias("TotalCost"),
+        units_sum(F.col("LineRevenueAbs")).alias("GrossRevenue"),
+        units_sum(F.col("LineRevenue")).alias("NetRevenue"),
+        units_sum(F.col("LineCost")).alias("TotalCost"),
         F.sum(F.when(q > 0, q)).alias("UnitsSold"),
         F.sum(F.when(q < 0, -q)).alias("ReturnUnits"),
         F.count_if("IsReturn").alias("ReturnRows"),
@@ -145,7 +145,7 @@ def start_daily_sales_kpis(
 def update_refund_days(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
     returns = CL.clean_returns(batch)
     part = returns.groupBy("Date").agg(
-        F.sum(money_units(F.col("RefundAmount"))).alias("RefundAmount"), F.count(F.lit(1)).alias("Claims")
+        units_sum(F.col("RefundAmount")).alias("RefundAmount"), F.count(F.lit(1)).alias("Claims")
     )
     write_batch(part, os.path.join(out, "refund_parts"), batch_id)
     months = touched_months(part)
@@ -174,7 +174,7 @@ def update_inventory_days(spark: SparkSession, batch: DataFrame, out: str, batch
         F.count(F.lit(1)).alias("Snapshots"),
         F.count_if("IsNegativeStock").alias("NegativeStockCount"),
         F.count_if("IsMissingQty").alias("MissingQtyCount"),
-        F.sum(money_units(F.col("OnHandQty"))).alias("TotalOnHand"),
+        units_sum(F.col("OnHandQty")).alias("TotalOnHand"),
     )
     write_batch(part, os.path.join(out, "inventory_parts"), batch_id)
     months = touched_months(part)

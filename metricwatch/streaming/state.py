@@ -63,8 +63,10 @@ def read_days(spark: SparkSession, path: str, months: list[str] | None = None) -
         return None
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing is stored yet
     if "Month" in df.columns:
         df = df.withColumn("Month", F.col("Month").cast("string"))
         if months is not None:
