@@ -83,19 +83,19 @@ def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", html
         F.col(id).cast("long").alias("page"), F.col(url).alias("url"), payload.alias("payload"),
         F.octet_length(payload).cast("long").alias("size"), F.sha2(payload, 256).alias("digest"),
     )
-    repeated = (
-        rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("same"))
-        .agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last").drop("last")
-    )
-    refers_to = F.when(F.col("first") < F.col("page"), F.col("first"))
-    sorted_ = rows.join(repeated, F.col("digest") == F.col("same"), "left").select(
-        "page", "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "size", "digest",
-        refers_to.alias("refers_to"),
+    shards = ordered_shards(rows, "page", F.col("size"), SHARD_BYTES)
+    # Payloads are dealt out once, to the task that writes them; only digests are compared.
+    large = shards.where(F.col("size") >= MIN_REVISIT_BYTES).select("shard", "page", "digest")
+    repeated = large.groupBy("digest").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+    revisits = (
+        large.join(repeated.where("first < last"), "digest").where("first < page")
+        .select("shard", "page", "digest", "first").toDF("part", "page", "digest", "first")
     )
     folder = work_dir(pages.sparkSession, "warc")
 
-    def write(group: pd.DataFrame) -> pd.DataFrame:
+    def write(group: pd.DataFrame, again: pd.DataFrame) -> pd.DataFrame:
         shard, files, members, size = int(group["shard"].iloc[0]), [], [], 0
+        refers_to = {(page, digest): first for page, digest, first in zip(again["page"], again["digest"], again["first"])}
 
         def close() -> None:
             data = b"".join(members)
@@ -104,7 +104,7 @@ def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", html
             members.clear()
 
         for row in group.sort_values(["page", "digest", "url"]).itertuples():
-            first = None if pd.isna(row.refers_to) else int(row.refers_to)
+            first = refers_to.get((row.page, row.digest))
             made = record(row.page, row.url, row.payload, row.size, row.digest, first)
             members.append(gzip.compress(made, LEVEL, mtime=0))
             size += len(members[-1])
@@ -115,9 +115,7 @@ def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", html
             close()
         return pd.DataFrame(files, columns=["file", "records", "bytes", "sha256"])
 
-    # As text, because pandas turns whole numbers with nulls among them into floats.
-    shards = ordered_shards(sorted_, "page", F.col("size"), SHARD_BYTES)
-    written = shards.withColumn("refers_to", F.col("refers_to").cast("string")).groupBy("shard").applyInPandas(
+    written = shards.groupBy("shard").cogroup(revisits.groupBy("part")).applyInPandas(
         write, "file string, records long, bytes long, sha256 string"
     )
     return stored(written, "warc-manifest")
