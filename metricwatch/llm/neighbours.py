@@ -8,6 +8,8 @@ place. A query adds up its own pivots' lists, which ranks the shard's vectors by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,7 +19,7 @@ N_PIVOTS = 256  # drawn from the data: the bounded sample that the index is fitt
 PREFIX = 64  # pivots that represent a vector
 RERANK_SHARE = 0.2  # of a shard's vectors, ranked by exact product; recall is 0.99 on spread-out vectors
 SHARD_VECTORS = 1 << 17
-QUERY_BLOCK = 256
+QUERY_BLOCK = 512
 
 
 def _usable(vectors: DataFrame, id: str, vector: str) -> DataFrame:
@@ -35,7 +37,7 @@ class PermutationIndex:
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray):
         self.pivots, self.prefix = pivots, min(PREFIX, len(pivots))
         order = self._orders(vectors)
-        pivot, place = order.ravel(), np.tile(np.arange(self.prefix), len(vectors))
+        pivot, place = order.ravel(), np.tile(np.arange(self.prefix, dtype=np.int32), len(vectors))
         row = np.repeat(np.arange(len(vectors)), self.prefix)
         by_pivot = np.argsort(pivot, kind="stable")
         cuts = np.searchsorted(pivot[by_pivot], np.arange(1, len(pivots)))
@@ -43,17 +45,21 @@ class PermutationIndex:
         self.length = np.sqrt((vectors**2).sum(axis=1))
 
     def _orders(self, vectors: np.ndarray) -> np.ndarray:
-        return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, : self.prefix]
+        far = -(vectors @ self.pivots.T)
+        near = np.argpartition(far, self.prefix - 1, axis=1)[:, : self.prefix]
+        return np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, axis=1), axis=1), axis=1)
+
+    def candidates(self, queries: np.ndarray, n: int) -> Iterator[np.ndarray]:
+        """For each query the n best rows by footrule, and all that tie with the last, in ascending order.
 
-    def candidates(self, queries: np.ndarray, n: int) -> np.ndarray:
-        """For each query the n best rows by footrule; among equal directions longer vectors come first."""
-        found = np.empty((len(queries), n), np.int64)
-        for k, order in enumerate(self._orders(queries)):
-            agree = np.zeros(len(self.length))
+        Among equal directions longer vectors come first.
+        """
+        for order in self._orders(queries):
+            agree = np.zeros(len(self.length), np.int32)
             for place, pivot in enumerate(order):
                 agree[self.rows[pivot]] += self.prefix - np.maximum(place, self.places[pivot])
-            found[k] = np.argsort(-agree * self.length, kind="stable")[:n]
-        return found
+            score = agree * self.length
+            yield np.flatnonzero(score >= np.partition(score, len(score) - n)[len(score) - n])
 
 
 def nearest(
@@ -83,7 +89,7 @@ def nearest(
         n = min(len(ids), max(10 * (k + 1), int(len(ids) * RERANK_SHARE)))
         found = []
         for query, x, rows in zip(block["id"], ask, PermutationIndex(data, pivots).candidates(ask, n)):
-            rows = np.sort(rows[ids[rows] != query])
+            rows = rows[ids[rows] != query]
             score = (data[rows] * x).sum(axis=1)
             best = np.argsort(-score, kind="stable")[:k]
             found.append(pd.DataFrame({"query_id": query, id: ids[rows[best]], "score": score[best]}))
