@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,8 @@ from metricwatch.session import work_dir
 
 END_ID = 2
 SHARD_BYTES = 16 << 20  # text of one file
+KNOWN_WORDS = 400_000
+STOP = re.compile(rb"([a-z0-9])([.,])(?=[ \n]|$)")
 
 ROUNDS = 6
 PAIRS_A_ROUND = 1 << 14
@@ -33,29 +38,38 @@ MIN_COUNT = 16  # a pair's own cost is a rule, so rare pairs stay
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word, each distinct word once, and remembers the first KNOWN_WORDS of them.
 
-    For tokenizers that never join text across white space and give it no ids.
+    For tokenizers that ignore case, give white space no ids, never join text across it, and
+    cut between letters and a full stop or comma anyway, so that these can stand as words of their own.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[bytes, list[int]] = {}
+
+    def _ids(self, words: list[bytes]) -> list[list[int]]:
+        new = [w for w in words if w not in self.known]
+        found = {}
+        for k in range(0, len(new), 10_000):
+            part = new[k : k + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            found |= zip(part, (e.ids for e in encoded))
+        ids = [found[w] if w in found else self.known[w] for w in words]
+        self.known |= islice(found.items(), KNOWN_WORDS - len(self.known))
+        return ids
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and the number of ids of each."""
         number: dict[bytes, int] = {}
-        words = [t.encode().split() for t in texts]
+        words = (STOP.sub(rb"\1 \2", t.encode().lower()).split() for t in texts)
         codes = [np.fromiter((number.setdefault(w, len(number)) for w in ws), np.int64, len(ws)) for ws in words]
-        del words
-        distinct, pieces = [w.decode() for w in number], []
-        for k in range(0, len(distinct), 10_000):
-            pieces += [e.ids for e in self.tokenizer.encode_batch(distinct[k : k + 10_000], add_special_tokens=False)]
-        pieces.append([end_id])
+        pieces = [*self._ids(list(number)), [end_id]]
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.fromiter((i for p in pieces for i in p), np.int64, int(length.sum()))
         first = np.cumsum(length) - length
-        end = np.array([len(distinct)])
+        end = np.array([len(number)])
         sequence = np.concatenate([c for code in codes for c in (code, end)] or [end[:0]])
         sizes = np.array([int(length[code].sum()) + 1 for code in codes], np.int64)
         repeats = length[sequence]
@@ -63,6 +77,12 @@ class WordEncoder:
         return flat[np.repeat(first[sequence], repeats) + inside], sizes
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """The encoder that a worker process keeps from one task to the next."""
+    return WordEncoder(path)
+
+
 @dataclass
 class Grammar:
     """Ids as symbols: those from ``base`` on stand for the pair in ``rules``."""
@@ -82,16 +102,19 @@ class Grammar:
         known = base
         for _ in range(ROUNDS):
             pairs = symbols[:-1] << 32 | symbols[1:]
-            pairs[closes[:-1]] = -1
-            found, counts = np.unique(pairs, return_counts=True)
-            often = np.flatnonzero((counts >= MIN_COUNT) & (found >= 0))
+            # Counting by hash first leaves few pairs to sort, and loses none that occurs often.
+            cell = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+            maybe = np.flatnonzero((np.bincount(cell, minlength=1)[cell] >= MIN_COUNT) & ~closes[:-1])
+            found, counts = np.unique(pairs[maybe], return_counts=True)
+            often = np.flatnonzero(counts >= MIN_COUNT)
             often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_A_ROUND]]
             if not len(often):
                 break
             chosen = found[often]
             order = np.argsort(chosen)
-            at = np.minimum(np.searchsorted(chosen[order], pairs), len(chosen) - 1)
-            rank = np.where(chosen[order][at] == pairs, order[at], len(chosen))
+            at = np.minimum(np.searchsorted(chosen[order], pairs[maybe]), len(chosen) - 1)
+            rank = np.full(len(pairs), len(chosen))
+            rank[maybe] = np.where(chosen[order][at] == pairs[maybe], order[at], len(chosen))
             # Of overlapping pairs the more frequent one wins, of equal ones the first.
             rank = np.concatenate([[len(chosen)], rank, [len(chosen)]])
             wins = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]))
@@ -158,7 +181,7 @@ def write_tokens(
     def write(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"])
         shard, docs_ = int(group["shard"].iloc[0]), group["id"].to_numpy(np.int64)
-        ids, sizes = WordEncoder(tokenizer).encode(group["text"].tolist(), end_id)
+        ids, sizes = _encoder(tokenizer).encode(group["text"].tolist(), end_id)
         file = write_whole(folder, f"{shard:07d}.ids", Grammar.compress(ids, sizes).to_bytes(docs_))
         return pd.DataFrame({"shard": [shard], "file": [file], "n_docs": [len(docs_)], "n_tokens": [len(ids)]})
 
