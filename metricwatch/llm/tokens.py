@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import io
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,18 +31,27 @@ from metricwatch.session import work_dir
 END_ID = 2
 SHARD_BYTES = 16 << 20  # text of one file
 KNOWN_WORDS = 400_000
-STOP = re.compile(rb"([a-z0-9])([.,])(?=[ \n]|$)")
+STOPS = (b".", b",")
 
 ROUNDS = 6
 PAIRS_A_ROUND = 1 << 14
+CELL_BITS = 20
 MIN_COUNT = 16  # a pair's own cost is a rule, so rare pairs stay
 
 
+def joined(pieces: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """The picked pieces in a row; ``pieces`` holds all of them end to end, ``lengths`` long each."""
+    first, repeats = np.cumsum(lengths) - lengths, lengths[picks]
+    shift = first[picks] - (np.cumsum(repeats) - repeats)
+    return pieces[np.repeat(shift, repeats) + np.arange(int(repeats.sum()))]
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once, and remembers the first KNOWN_WORDS of them.
 
-    For tokenizers that ignore case, give white space no ids, never join text across it, and
-    cut between letters and a full stop or comma anyway, so that these can stand as words of their own.
+    For tokenizers that ignore case, give white space no ids, never join text across it,
+    cut between a letter or digit and a full stop or comma, and leave words of a-z as they are before
+    their model sees them. A word is then encoded without the stop after it, and one of a-z by the model alone.
     """
 
     def __init__(self, path: str):
@@ -50,31 +60,31 @@ class WordEncoder:
         self.known: dict[bytes, list[int]] = {}
 
     def _ids(self, words: list[bytes]) -> list[list[int]]:
-        new = [w for w in words if w not in self.known]
-        found = {}
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
+        stems = [w[:-1] if w[-1:] in STOPS and w[-2:-1].isalnum() else w for w in words]
+        new = dict.fromkeys([*STOPS, *stems])
+        new = [w for w in new if w not in self.known]
+        found = {w: [t.id for t in self.tokenizer.model.tokenize(w.decode())] for w in new if w.isalpha()}
+        other = [w for w in new if not w.isalpha()]
+        for k in range(0, len(other), 10_000):
+            part = other[k : k + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             found |= zip(part, (e.ids for e in encoded))
-        ids = [found[w] if w in found else self.known[w] for w in words]
+        ids = {s: found[s] if s in found else self.known[s] for s in (*STOPS, *stems)}
+        whole = [ids[s] if len(s) == len(w) else ids[s] + ids[w[-1:]] for s, w in zip(stems, words)]
         self.known |= islice(found.items(), KNOWN_WORDS - len(self.known))
-        return ids
+        return whole
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and the number of ids of each."""
-        number: dict[bytes, int] = {}
-        words = (STOP.sub(rb"\1 \2", t.encode().lower()).split() for t in texts)
-        codes = [np.fromiter((number.setdefault(w, len(number)) for w in ws), np.int64, len(ws)) for ws in words]
-        pieces = [*self._ids(list(number)), [end_id]]
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        found = words.flatten().dictionary_encode()
+        pieces = [*self._ids(found.dictionary.cast(pa.large_binary()).to_pylist()), [end_id]]
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter((i for p in pieces for i in p), np.int64, int(length.sum()))
-        first = np.cumsum(length) - length
-        end = np.array([len(number)])
-        sequence = np.concatenate([c for code in codes for c in (code, end)] or [end[:0]])
-        sizes = np.array([int(length[code].sum()) + 1 for code in codes], np.int64)
-        repeats = length[sequence]
-        inside = np.arange(int(repeats.sum())) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        return flat[np.repeat(first[sequence], repeats) + inside], sizes
+        flat = np.fromiter(chain.from_iterable(pieces), np.int64, int(length.sum()))
+        ends = words.offsets.to_numpy()[1:]
+        sequence = np.insert(found.indices.to_numpy(), ends, len(pieces) - 1)
+        sizes = np.diff(np.cumsum(length[sequence])[ends + np.arange(len(ends))], prepend=0)
+        return joined(flat, length, sequence), sizes
 
 
 @lru_cache(maxsize=1)
@@ -83,6 +93,11 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def cell_of(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair, below 2 ** CELL_BITS."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
 @dataclass
 class Grammar:
     """Ids as symbols: those from ``base`` on stand for the pair in ``rules``."""
@@ -103,7 +118,7 @@ class Grammar:
         for _ in range(ROUNDS):
             pairs = symbols[:-1] << 32 | symbols[1:]
             # Counting by hash first leaves few pairs to sort, and loses none that occurs often.
-            cell = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+            cell = cell_of(pairs)
             maybe = np.flatnonzero((np.bincount(cell, minlength=1)[cell] >= MIN_COUNT) & ~closes[:-1])
             found, counts = np.unique(pairs[maybe], return_counts=True)
             often = np.flatnonzero(counts >= MIN_COUNT)
@@ -111,12 +126,15 @@ class Grammar:
             if not len(often):
                 break
             chosen = found[often]
-            order = np.argsort(chosen)
-            at = np.minimum(np.searchsorted(chosen[order], pairs[maybe]), len(chosen) - 1)
-            rank = np.full(len(pairs), len(chosen))
-            rank[maybe] = np.where(chosen[order][at] == pairs[maybe], order[at], len(chosen))
+            # Of chosen pairs with one hash the most frequent is replaced now, the others in the next round.
+            table = np.full(1 << CELL_BITS, len(chosen), np.int32)
+            table[cell_of(chosen[::-1])] = np.arange(len(chosen), dtype=np.int32)[::-1]
+            at = table[cell[maybe]]
+            right = np.append(chosen, -1)[at] == pairs[maybe]
+            rank = np.full(len(pairs), len(chosen), np.int32)
+            rank[maybe[right]] = at[right]
             # Of overlapping pairs the more frequent one wins, of equal ones the first.
-            rank = np.concatenate([[len(chosen)], rank, [len(chosen)]])
+            rank = np.pad(rank, 1, constant_values=len(chosen))
             wins = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]))
             symbols[wins] = known + rank[wins + 1]
             closes[wins] = closes[wins + 1]
@@ -135,6 +153,12 @@ class Grammar:
     def expand(self, first: int, last: int) -> np.ndarray:
         """The ids of documents first to last, the last one left out."""
         symbols = self.symbols[self.starts[first] : self.starts[last]].astype(np.int64)
+        lengths = np.concatenate([np.ones(self.base, np.int64), self.lengths])
+        return joined(np.concatenate([np.arange(self.base), self._spelled()]), lengths, symbols).astype("<u4")
+
+    def _spelled(self) -> np.ndarray:
+        """The ids that each rule stands for, end to end."""
+        symbols = np.arange(self.base, self.base + len(self.rules))
         while (made := symbols >= self.base).any():
             width = np.where(made, 2, 1)
             place = np.cumsum(width) - width
@@ -143,7 +167,7 @@ class Grammar:
             pair = self.rules[symbols[made] - self.base]
             out[place[made]], out[place[made] + 1] = pair[:, 0], pair[:, 1]
             symbols = out
-        return symbols.astype("<u4")
+        return symbols
 
     def sizes(self) -> np.ndarray:
         """The number of ids of each document, from the stored lengths alone."""
