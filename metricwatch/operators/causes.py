@@ -1,10 +1,10 @@
 """Root-cause ranking for alerts.
 
 Every explainer is a set operation over all alerts at once, never a loop per
-alert. An alert's look-back span is exploded into one row per calendar day,
-and that small (alert, day) table is broadcast-joined to the facts on the day
-column, so facts outside every span are dropped map-side before anything is
-shuffled, and overlapping spans of nearby alerts are handled by the join.
+alert. Facts are first reduced per day (and code, reason or invoice). An
+alert's look-back span is exploded into one row per calendar day, and that
+small (alert, day) table is broadcast-joined to the reduced facts, so the
+overlapping spans of nearby alerts never repeat a raw line.
 
 Broadcast bound: deduplicated alerts hold at most one row per day and KPI,
 so the span table has at most (days in history x KPIs x span length) rows,
@@ -52,11 +52,12 @@ def refund_lift(alerts: DataFrame, returns: DataFrame) -> DataFrame:
     """Refunds of the 8 days up to each profit alert against the 14 days before, and their lift."""
     profit = alerts_of(alerts, "Profit")
     spans = alert_days(profit, config.BASELINE_FROM, 0)
-    facts = _in_spans(returns.select("Date", "RefundAmount"), spans)
+    refunded = returns.groupBy("Date").agg(units_sum(F.col("RefundAmount")).alias("_units"))
+    facts = _in_spans(refunded, spans)
     recent = F.col("Back") <= config.RECENT_DAYS
     sums = facts.groupBy("AlertDate").agg(
-        units_sum(F.when(recent, F.col("RefundAmount"))).alias("_recent"),
-        units_sum(F.when(~recent, F.col("RefundAmount"))).alias("_base"),
+        F.sum(F.when(recent, F.col("_units"))).alias("_recent"),
+        F.sum(F.when(~recent, F.col("_units"))).alias("_base"),
     )
     out = profit.select("AlertDate").join(sums, "AlertDate", "left")
     r = from_units(F.col("_recent"))
@@ -76,15 +77,17 @@ def top_returned_skus_by_alert(
 ) -> DataFrame:
     """The k SKUs with the largest returned line value in the 8 days up to each profit alert.
 
-    Return lines are cut to the alert spans before the product join. That
-    join only repeats a line once per product row of its code (as the enriched
+    Return lines are summed per day and code before they meet the overlapping
+    alert spans, and cut to those before the product join. That join only repeats a line once per product row of its code (as the enriched
     sales table does), so only the code column of the product list is read.
     """
     spans = alert_days(alerts_of(alerts, "Profit"), config.RECENT_DAYS, 0)
-    returned = _in_spans(sales.where(F.col("IsReturn")).select("Date", "StockCode", "LineRevenueAbs"), spans)
-    facts = returned.join(products.select("StockCode"), "StockCode", "left")
+    returned = sales.where(F.col("IsReturn")).groupBy("Date", "StockCode").agg(
+        units_sum(F.col("LineRevenueAbs")).alias("_units")
+    )
+    facts = _in_spans(returned, spans).join(products.select("StockCode"), "StockCode", "left")
     amounts = facts.groupBy("AlertDate", "StockCode").agg(
-        from_units(units_sum(F.col("LineRevenueAbs"))).alias("Amount")
+        from_units(F.sum("_units")).alias("Amount")
     )
     w = Window.partitionBy("AlertDate").orderBy(F.col("Amount").desc(), F.col("StockCode"))
     ranked = amounts.withColumn("Rank", F.row_number().over(w).cast("int"))
@@ -95,7 +98,7 @@ def order_volume_decline(alerts: DataFrame, sales: DataFrame) -> DataFrame:
     """Distinct invoices of the 8 days up to each profit alert against half the 14 days before."""
     profit = alerts_of(alerts, "Profit")
     spans = alert_days(profit, config.BASELINE_FROM, 0)
-    facts = _in_spans(sales.select("Date", "InvoiceNo"), spans)
+    facts = _in_spans(sales.select("Date", "InvoiceNo").distinct(), spans)
     recent = F.col("Back") <= config.RECENT_DAYS
     counts = facts.groupBy("AlertDate").agg(
         F.count_distinct(F.when(recent, F.col("InvoiceNo"))).alias("_recent"),
@@ -223,11 +226,14 @@ def explain_refund_alerts(alerts: DataFrame, returns: DataFrame, k: int = config
     """Top return reasons by share and the most refunded SKU of the 4 days up to each refund alert."""
     refund = alerts_of(alerts, "RefundRate")
     spans = alert_days(refund, config.REFUND_WINDOW_DAYS, 0)
-    facts = _in_spans(returns.select("Date", "StockCode", "ReturnReasonClean", "RefundAmount"), spans)
+    claims = returns.groupBy("Date", "StockCode", "ReturnReasonClean").agg(
+        F.count(F.lit(1)).alias("_claims"), units_sum(F.col("RefundAmount")).alias("_units")
+    )
+    facts = _in_spans(claims, spans)
     keys = [F.col(c) for c in ALERT_KEYS]
     facts = facts.join(refund, "AlertDate")
 
-    reasons = facts.groupBy(*ALERT_KEYS, "ReturnReasonClean").agg(F.count(F.lit(1)).alias("_n"))
+    reasons = facts.groupBy(*ALERT_KEYS, "ReturnReasonClean").agg(F.sum("_claims").alias("_n"))
     alert = Window.partitionBy("AlertDate", "KPI")
     reasons = reasons.withColumn("_total", F.sum("_n").over(alert)).withColumn(
         "_r", F.row_number().over(alert.orderBy(F.col("_n").desc(), F.col("ReturnReasonClean")))
@@ -243,7 +249,7 @@ def explain_refund_alerts(alerts: DataFrame, returns: DataFrame, k: int = config
         F.col("ReturnReasonClean").alias("EvidenceText"),
     )
     skus = facts.groupBy(*ALERT_KEYS, "StockCode").agg(
-        from_units(units_sum(F.col("RefundAmount"))).alias("_amt")
+        from_units(F.sum("_units")).alias("_amt")
     )
     skus = skus.withColumn("_r", F.row_number().over(alert.orderBy(F.col("_amt").desc(), F.col("StockCode"))))
     sku_rows = skus.where(F.col("_r") == 1).select(

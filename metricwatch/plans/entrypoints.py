@@ -256,43 +256,59 @@ def event_rolling_zscores(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_alerts(spark: SparkSession, base: str) -> DataFrame:
     """One rule-based alert per day and KPI, High preferred (computed once per call)."""
-    return materialize(D.dedupe_alerts(drift_alerts_rules_only(spark, base)))
+    return _rule_alerts(_daily(spark, base), _inventory_daily(spark, base))
+
+
+def _rule_alerts(daily: DataFrame, inventory_daily: DataFrame) -> DataFrame:
+    return materialize(D.dedupe_alerts(jobs.detect(daily, inventory_daily, with_forest=False)))
+
+
+def _distinct_alerts(found: DataFrame) -> DataFrame:
+    """One detector's alerts, one per day."""
+    return D.dedupe_alerts(D.combine_alerts([found]))
+
+
+def _profit_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The profit rule's alerts alone, for explainers that look at no others."""
+    return materialize(_distinct_alerts(profit_drift_alerts(spark, base)))
 
 
 def refund_lift(spark: SparkSession, base: str) -> DataFrame:
     """Refunds before each profit alert against the weeks before, and their lift score."""
-    return C.refund_lift(dedupe_alerts(spark, base), clean_returns(spark, base))
+    return C.refund_lift(_profit_alerts(spark, base), clean_returns(spark, base))
 
 
 def top_returned_skus_by_alert(spark: SparkSession, base: str) -> DataFrame:
     """The five most-returned codes in the eight days up to each profit alert."""
-    return C.top_returned_skus_by_alert(dedupe_alerts(spark, base), clean_sales(spark, base), clean_products(spark, base))
+    return C.top_returned_skus_by_alert(_profit_alerts(spark, base), clean_sales(spark, base), clean_products(spark, base))
 
 
 def order_volume_decline(spark: SparkSession, base: str) -> DataFrame:
     """Whether distinct invoices fell before each profit alert."""
-    return C.order_volume_decline(dedupe_alerts(spark, base), clean_sales(spark, base))
+    return C.order_volume_decline(_profit_alerts(spark, base), clean_sales(spark, base))
 
 
 def explain_profit_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Ranked candidate causes of each profit alert."""
     c = _clean(spark, base)
-    return C.explain_profit_alerts(dedupe_alerts(spark, base), c.sales, c.products, c.returns)
+    return C.explain_profit_alerts(_profit_alerts(spark, base), c.sales, c.products, c.returns)
 
 
 def explain_conversion_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The four prior causes of each conversion alert with the day's evidence."""
-    return C.explain_conversion_alerts(dedupe_alerts(spark, base), _daily(spark, base))
+    daily = _daily(spark, base)
+    return C.explain_conversion_alerts(_distinct_alerts(D.conversion_drift_alerts(daily)), daily)
 
 
 def explain_refund_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Top return reasons and the most refunded code behind each refund spike."""
-    return C.explain_refund_alerts(dedupe_alerts(spark, base), clean_returns(spark, base))
+    alerts = materialize(_distinct_alerts(refund_spike_alerts(spark, base)))
+    return C.explain_refund_alerts(alerts, clean_returns(spark, base))
 
 
 def explain_inventory_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The three prior causes of each stock-inconsistency alert."""
-    return C.explain_inventory_alerts(dedupe_alerts(spark, base))
+    return C.explain_inventory_alerts(_distinct_alerts(inventory_drift_alerts(spark, base)))
 
 
 def _explain(spark: SparkSession, base: str, alerts: DataFrame, daily: DataFrame) -> DataFrame:
@@ -309,12 +325,14 @@ def explain_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def explain_alerts_rules_only(spark: SparkSession, base: str) -> DataFrame:
     """The four most probable causes of every rule-based alert."""
-    return _explain(spark, base, dedupe_alerts(spark, base), _daily(spark, base))
+    daily = _daily(spark, base)
+    return _explain(spark, base, _rule_alerts(daily, _inventory_daily(spark, base)), daily)
 
 
 def alert_kpi_context(spark: SparkSession, base: str) -> DataFrame:
     """Each alert with its day's KPI values."""
-    return C.alert_kpi_context(dedupe_alerts(spark, base), _daily(spark, base), _inventory_daily(spark, base))
+    daily, inventory = _daily(spark, base), materialize(_inventory_daily(spark, base))
+    return C.alert_kpi_context(_rule_alerts(daily, inventory), daily, inventory)
 
 
 # Reports
