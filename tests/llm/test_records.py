@@ -46,6 +46,7 @@ def test_no_pages_make_no_archives(pages):
 def test_token_files_hold_what_the_tokenizer_gives(spark, monkeypatch):
     monkeypatch.setattr(tokens, "SHARD_BYTES", 20_000)
     texts = [None, "", "  ", "Ärger, isn't it? 123", "the same words again " * 800, "x y <|endoftext|> z"]
+    texts += ["One. Two, 3. one.. É. é, (x). a.b.\x0bEnd.", "It's. '. ., . don't, \x1f.\u00a0x. İ. Σας."]
     texts += [f"doc {k} of many, the same words again" for k in range(200)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(7 * k - 5, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, id int")
