@@ -40,7 +40,7 @@ def _daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _inventory_daily(spark: SparkSession, base: str) -> DataFrame:
-    return K.inventory_daily_kpis(_clean(spark, base).inventory)
+    return K.inventory_daily_kpis(clean_inventory(spark, base))
 
 
 # Cleaning and quality
@@ -158,7 +158,7 @@ def country_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 def warehouse_inventory_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Inventory daily KPIs per cleaned warehouse."""
-    return K.warehouse_inventory_kpis(_clean(spark, base).inventory)
+    return K.warehouse_inventory_kpis(clean_inventory(spark, base))
 
 
 def category_daily_profit(spark: SparkSession, base: str) -> DataFrame:

@@ -40,3 +40,9 @@ def test_daily_kpis_reduce_before_windows(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     text = plan(E.daily_kpis(spark, base).unpersist())
     assert "HashAggregate" in text or "InMemoryTableScan" in text or "Scan ExistingRDD" in text
+
+
+def test_inventory_causes_need_stock_snapshots_alone(spark, data_dir, tmp_path):
+    name = "stock_snapshots.parquet"
+    (tmp_path / name).symlink_to(os.path.join(data_dir, "sf0.001", name))
+    assert E.explain_inventory_alerts(spark, str(tmp_path)).count() > 0
