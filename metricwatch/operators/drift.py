@@ -143,7 +143,9 @@ def event_rolling_zscores(events: DataFrame, window: int = 14, min_rows: int = 7
     """Hourly event counts per event type with trailing z-scores (types never mix)."""
     hourly = (
         events.where(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
-        .groupBy("event_type", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("Hour"))
+        # date_trunc would go through the session's zone and merge hours where its clock changes.
+        .select("event_type", F.window("ts", "1 hour")["start"].cast("timestamp_ntz").alias("Hour"))
+        .groupBy("event_type", "Hour")
         .agg(F.count(F.lit(1)).alias("Events"))
     )
     mean, std = rolling_mean_std("Events", [F.col("Hour")], window, min_rows, by=("event_type",))

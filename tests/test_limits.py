@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from metricwatch.functions import money_sum, to_number
 from metricwatch.operators.kpis import approx_daily_distinct_counts
+from metricwatch.operators.drift import event_rolling_zscores
 from metricwatch.operators.quality import dq_sales
 from metricwatch.sources.tables import read_csv_table
 
@@ -44,3 +45,17 @@ def test_small_days_are_counted_exactly(spark):
     rows = [(day, str(k % 11), float(k % 7) if k % 3 else None) for k in range(60)]
     got = approx_daily_distinct_counts(spark.createDataFrame(rows, "Date date, InvoiceNo string, CustomerID double")).first()
     assert (got.Orders, got.UniqueCustomers) == (11, 7)
+
+
+def test_event_hours_stay_apart_where_the_clock_changes(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        events = spark.sql(
+            "SELECT 'view' AS event_type, ts FROM VALUES "
+            "(TIMESTAMP_NTZ '2024-03-10 02:30:00'), (TIMESTAMP_NTZ '2024-03-10 03:30:00') AS t(ts)"
+        )
+        hours = [r["Hour"].hour for r in event_rolling_zscores(events).orderBy("Hour").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hours == [2, 3]
