@@ -25,11 +25,15 @@ KINDS = {
     "secret": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|[0-9a-f]{32,128})\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
+    "card": r"(?<![\d-])(?!(?:19|20)\d\d[ -])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+    # Without brackets or +: digits in groups, of which grouped_phone() decides.
+    r"|(?<![\w+])(?<!\d[.,:/-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|(?=\d+[ .-]\d|0\d+ ?/ ?\d)\d(?:(?:[ .-]| ?/ ?)?\d){6,11})(?!\d|[.,:/-]\d)",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+DATE = re.compile(r"(?:1\d|20)\d\d([ ./-])[01]?\d\1[0-3]?\d(?!\d)|[0-3]?\d([ ./-])[0-3]?\d\2(?:1\d|20)\d\d(?!\d)")
+YEAR = re.compile(r"(?:19|20)\d\d")
 # A name of one or two words after a title.
 NAME = re.compile(r"(?P<title>Mrs?|Ms|Mme|Herr|Frau|Sra?)\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
 FEMALE = frozenset(("Mrs", "Ms", "Mme", "Frau", "Sra"))
@@ -116,6 +120,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "iban":
         return value[:2] + _recast(value[2:], draw)
     made = _recast(value, draw)
+    if kind == "phone" and value[0].isdigit():
+        zeros = re.match("0*", value)[0]
+        while not grouped_phone(made := zeros + made[len(zeros):]):
+            made = _recast(value, draw)
     if kind == "phone" and value[0] == "+":
         code = re.match(r"\+\d{1,3}", value)[0] if re.match(r"\+\d{1,3}\D", value) else value[:2]
         made = code + made[len(code):]
@@ -125,6 +133,27 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     return made
 
 
+def grouped_phone(value: str) -> bool:
+    """Whether 7 to 12 digits in groups can be a phone number: no date, range, list, decimal or long number."""
+    groups, marks = re.findall(r"\d+", value), set(re.sub(r"\d", "", value))
+    sizes, numbers = [len(g) for g in groups], [int(g) for g in groups]
+    if DATE.match(value) or YEAR.fullmatch(groups[0]) or "/" in marks and value[0] != "0":
+        return False
+    if marks == {"."} and (len(groups) == 2 or min(sizes) == 1):
+        return False  # a decimal or a version
+    if value[0] == "0":
+        return sizes[0] > 1 or len(groups) > 2
+    if max(sizes) <= 2:
+        return len(groups) in (4, 5) and min(sizes) == 2 and numbers != sorted(numbers)
+    if set(sizes[1:]) == {3} and sizes[0] <= 3 and marks in ({" "}, {"."}):
+        return marks == {" "} and sizes == [3, 3, 3] and groups[-1] != "000"  # else thousands
+    if len(groups) == 2 and marks == {"-"}:
+        low, high = numbers
+        span = low < high and (sizes[0] == sizes[1] or low % 50 == high % 50 == 0)
+        return not span and sizes != [5, 4]  # a postal code
+    return not (len(groups) == 2 and YEAR.fullmatch(groups[1]))
+
+
 def find(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and value of everything personal in a text."""
     at = 0
@@ -143,7 +172,9 @@ def find(text: str) -> Iterator[tuple[int, int, str, str]]:
         word_end = stop.start() if stop else len(text)
         stop = SPACE.search(text, max(word_end, near + REACH))
         m = FOUND.search(text, begin, stop.start() if stop else len(text))
-        if m and m.start() < word_end:
+        if m and m.start() < word_end and m.lastgroup == "phone" and m[0][0].isdigit() and not grouped_phone(m[0]):
+            at = re.compile(r"\d+").match(text, m.start()).end()  # a number may still begin with the next group
+        elif m and m.start() < word_end:
             yield m.start(), m.end(), m.lastgroup, m[0]
             at = m.end()
         else:

@@ -126,6 +126,21 @@ def test_surrogates_are_of_the_same_kind_and_distinct(spark):
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) == 18
 
 
+@pytest.mark.parametrize("phone", ["415-555-0132", "415.555.0132", "030 1234567", "030/1234567", "555-0132", "1-800-555-0199",
+                                   "06 12 34 56 78", "020 7946 0958", "612 345 678", "98765 43210"])
+def test_phone_numbers_need_no_brackets_or_plus(phone):
+    """The numbers are made up."""
+    assert [(k, v) for *_, k, v in surrogates.find(f"In 2024 {phone}, since 2024-05-12.")] == [("phone", phone)]
+    made = surrogates.surrogate("phone", phone, b"key")
+    assert made != phone and [(k, v) for *_, k, v in surrogates.find(made)] == [("phone", made)]
+
+
+def test_dates_ranges_and_quantities_are_no_phone_numbers():
+    text = ("2024-05-12 10:30, 12.05.2024, 12 05 2024, 1990-1995, 1000-2000, 500-1500, 12 500 000, 1.234.567, 3.14159265, "
+            "10 20 30 40 50, 2016/679, 10.0.19045")
+    assert not list(surrogates.find(text))
+
+
 def test_ordered_shards_keep_the_order_of_keys(spark):
     from pyspark.sql import functions as F
 
