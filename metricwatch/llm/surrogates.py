@@ -1,7 +1,8 @@
 """Replacing personal data with made-up data of the same kind.
 
 Detected values get a surrogate that a secret key decides: the same value has the same one
-everywhere, so texts still speak of the same persons and accounts. A surrogate keeps the format: digits stay digits, letters
+everywhere, so texts still speak of the same persons and accounts. Names get theirs word by word, so a family name
+alone still means the same person. A surrogate keeps the format: digits stay digits, letters
 stay letters of their script and case, addresses and check digits stay valid, and names keep their gender. All distinct values
 are checked together: where two of them would get one surrogate, or a surrogate is somebody's real value,
 the later one draws again.
@@ -34,19 +35,36 @@ KINDS = {
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 DATE = re.compile(r"(?:1\d|20)\d\d([ ./-])[01]?\d\1[0-3]?\d(?!\d)|[0-3]?\d([ ./-])[0-3]?\d\2(?:1\d|20)\d\d(?!\d)")
 YEAR = re.compile(r"(?:19|20)\d\d")
-# A name of one or two words after a title.
-NAME = re.compile(r"(?P<title>Mrs?|Ms|Mme|Herr|Frau|Sra?)\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
-FEMALE = frozenset(("Mrs", "Ms", "Mme", "Frau", "Sra"))
+# Titles by the gender they tell, n for none.
+TITLES = {
+    "f": r"Mrs|Ms|Miss|Mme|Mlle|Madame|Mademoiselle|Frau|Sra|Srta|Señora|Señorita|[Гг]оспож(?:а|и|е|у|ой)|[Гг]-ж[аеиу]",
+    "m": r"Mr|Mister|Sir|Monsieur|M(?=\. )|Herrn?|Sr|Señor|[Гг]осподин(?:а|у|ом|е)?|[Гг]-на?|[Гг]-ну",
+    "n": r"Dr|Doctor|Dra|Prof|Professor|[Дд]-ра?|[Дд]октор(?:а|у|ом)?|[Пп]роф|[Пп]рофессор(?:а|у|ом)?",
+}
+TITLE = "|".join(TITLES.values())
+GENDER = {gender: re.compile(rf"(?:{titles})\b") for gender, titles in TITLES.items()}
+# One to three capitalised words or initials after one or more titles, with particles such as "van" between them.
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џ]"
+_WORD = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
+_PARTICLES = r"(?:(?:van|von|de|der|den|del|della|di|da|du|la|le|dos|bin|al|el|ter|zu) )*"
+_COMMON = r"(?!(?:The|This|That|He|She|It|We|They|You|In|On|At|And|But|If|Der|Die|Das|Er|Sie|Es|Le|La|Les|Il|Elle|El|Los|Las|Он|Она|Они|Мы|Это)\b)"
+NAME = re.compile(
+    rf"(?P<titles>(?:(?:{TITLE})\b(?:\.\s?|\s))+)(?!(?:{TITLE})\b)"
+    rf"(?P<name>(?:{_CAPITAL}\. ?)*{_PARTICLES}{_COMMON}{_WORD}(?: (?:{_CAPITAL}\. )*{_PARTICLES}{_COMMON}{_WORD}){{0,2}})"
+)
+NAME_WORD = re.compile(_WORD)
 # What every value or title has near its start; the patterns are tried only there.
-ANCHOR = re.compile(r"[\d@]|(?:Mrs?|Ms|Mme|Herr|Frau|Sra?)\b|\b(?:gh[pousr]_|sk-|AKIA)")
+ANCHOR = re.compile(rf"[\d@]|\b(?:(?:{TITLE})\b|gh[pousr]_|sk-|AKIA)")
 SPACE = re.compile(r"\s")
 REACH = 48  # characters after an anchor that a value with spaces may take up
 
 # Given names by script and gender; family names are made of syllables.
 GIVEN = {
     ("latin", "f"): "Ada Clara Emma Greta Ida Julia Laura Maria Nora Paula Rosa Sofia".split(),
+    ("latin", "n"): "Alex Kim Robin Sascha Toni Andrea Charlie Jessie Noel Jamie Morgan Taylor".split(),
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Hugo Jonas Leon Martin Oscar Paul".split(),
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
+    ("cyrillic", "n"): "Саша Женя Валя Слава Шура Тоня Миша Паша".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Иван Максим Олег Павел Юрий".split(),
 }
 SYLLABLES = {"latin": "bar del fen gor hal kin lor mar nel ros tal ven".split(), "cyrillic": "бар вел гор дан кор лев мир нов рос тал".split()}
@@ -88,24 +106,24 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
-def _name(value: str, key: bytes, attempt: int, gender: str) -> str:
-    """Each part has its own surrogate, so a family name alone still means the same person."""
+def _name(value: str, draw: _Draw, role: str, attempt: int) -> str:
+    """Another given name of gender ``role``, or for s another family name."""
     script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
-    parts = value.split(" ")
-    draw = _Draw(key, "family", parts[-1].lower(), str(attempt))
-    syllables = SYLLABLES[script]
-    made = ["".join(syllables[draw.below(len(syllables))] for _ in range(3 + attempt)).capitalize()]
-    if len(parts) > 1:
-        given = GIVEN[script, gender]
-        made.insert(0, given[_Draw(key, "given", parts[0].lower()).below(len(given))])
-    return " ".join(m.upper() if p.isupper() else m for m, p in zip(made, parts))
+    parts, n = (SYLLABLES[script], 3 + attempt) if role == "s" else (GIVEN[script, role], 1 + attempt)
+    return "".join(parts[draw.below(len(parts))] for _ in range(n)).lower()
+
+
+def name_words(kind: str, value: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and lower-case value of each word of a found name, whose kind has a role for each."""
+    roles = kind.partition(":")[2]
+    return [(m.start(), m.end(), f"word:{role}", m[0].lower()) for m, role in zip(NAME_WORD.finditer(value), roles, strict=True)]
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of a value; ``kind`` is one of KINDS, names with their gender as name:f or name:m."""
-    if kind.startswith("name"):
-        return _name(value, key, attempt, kind[-1])
+    """The replacement of a value; ``kind`` is one of KINDS, or of name_words() for a word of a name."""
     draw = _Draw(key, kind, value, str(attempt))
+    if kind.startswith("word:"):
+        return _name(value, draw, kind[-1], attempt)
     if kind == "email":
         local, _, host = value.partition("@")
         # Under a reserved domain, so that no surrogate is somebody's address.
@@ -155,12 +173,43 @@ def grouped_phone(value: str) -> bool:
 
 
 def find(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of everything personal in a text."""
+    """Start, end, kind and value of everything personal in a text.
+
+    A name is found after a title, and then wherever its words stand in the text. Its kind is name: and the role of each
+    word: s for a family name, else the gender of a given name, f, m or n for unknown.
+    """
+    found, roles = list(_find(text)), {}
+    for _, _, kind, value in found:
+        if kind.startswith("name:"):
+            *given, family = (w.lower() for w in NAME_WORD.findall(value))
+            roles[family] = "s"
+            for word in given:
+                if roles.get(word, "n") == "n":
+                    roles[word] = kind[-1]
+    if not roles:
+        yield from found
+        return
+    # Words as they are written after a title, or all in capitals.
+    forms = {w for _, _, kind, value in found if kind.startswith("name:") for w in NAME_WORD.findall(value)}
+    word = "|".join(map(re.escape, sorted(forms | {w.upper() for w in forms if w.upper().lower() == w.lower()}, key=lambda w: (-len(w), w))))
+    mention = re.compile(rf"(?<!\w)(?:{word})(?: (?:{word}))*(?!\w)")
+    named = lambda value: "name:" + "".join(roles[w.lower()] for w in NAME_WORD.findall(value))
+    at = 0
+    for start, end, kind, value in [*found, (len(text), len(text), "", "")]:
+        for m in mention.finditer(text, at, start):
+            yield m.start(), m.end(), named(m[0]), m[0]
+        if kind:
+            yield start, end, named(value) if kind.startswith("name:") else kind, value
+        at = end
+
+
+def _find(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """What patterns find; names only after a title, with the gender that it tells."""
     at = 0
     while anchor := ANCHOR.search(text, at):
         near = anchor.start()
-        if text[near] in "MHFS" and (m := NAME.match(text, near)) and not text[near - 1 : near].isalnum():
-            gender = "f" if m["title"] in FEMALE else "m"
+        if text[near].isalpha() and (m := NAME.match(text, near)):
+            gender = next((g for g in "fm" if GENDER[g].search(m["titles"])), "n")
             yield m.start("name"), m.end("name"), f"name:{gender}", m["name"]
             at = m.end()
             continue
@@ -181,6 +230,23 @@ def find(text: str) -> Iterator[tuple[int, int, str, str]]:
             at = max(word_end, near + 1)
 
 
+def _values(kind: str, value: str) -> list[tuple[str, str]]:
+    """The kinds and values that have a surrogate each: the words of a name, else the value."""
+    return [(k, v) for *_, k, v in name_words(kind, value)] if kind.startswith("name:") else [(kind, value)]
+
+
+def replacement(kind: str, value: str, key: bytes, attempts: dict[tuple[str, str], int]) -> str:
+    """The surrogate of what find() gave, with the attempt of each value that had to draw again."""
+    if not kind.startswith("name:"):
+        return surrogate(kind, value, key, attempts.get((kind, value), 0))
+    out, end = [], 0
+    for a, b, k, v in name_words(kind, value):
+        made = surrogate(k, v, key, attempts.get((k, v), 0))
+        out += [value[end:a], made.upper() if value[a:b].isupper() else made.capitalize()]
+        end = b
+    return "".join(out)
+
+
 def _drawn(values: DataFrame, key: bytes) -> DataFrame:
     """kind, value and attempt, with the surrogate of that attempt."""
 
@@ -222,7 +288,7 @@ def replace_personal(docs: DataFrame, key: bytes, id: str = "doc_id", text: str
 
     def detect(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for t in tables:
-            found = {(i, kind, value) for i, s in zip(t["id"], t["text"]) for _, _, kind, value in find(s)}
+            found = {(i, *value) for i, s in zip(t["id"], t["text"]) for _, _, *held in find(s) for value in _values(*held)}
             yield pd.DataFrame(sorted(found, key=str), columns=["id", "kind", "value"])
 
     id_type = slim.schema["id"].dataType.simpleString()
@@ -243,7 +309,7 @@ def replace_personal(docs: DataFrame, key: bytes, id: str = "doc_id", text: str
                 attempt = {(a["kind"], a["value"]): a["attempt"] for a in retried} if retried is not None else {}
                 out, end, n = [], 0, 0
                 for a, b, kind, value in find(s or ""):
-                    out += [s[end:a], surrogate(kind, value, key, attempt.get((kind, value), 0))]
+                    out += [s[end:a], replacement(kind, value, key, attempt)]
                     end, n = b, n + 1
                 texts.append("".join(out) + s[end:] if n else s)
                 counts.append(n)

@@ -141,6 +141,20 @@ def test_dates_ranges_and_quantities_are_no_phone_numbers():
     assert not list(surrogates.find(text))
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    """All persons are made up."""
+    texts = ["Mr John Smith called. Smith said so, and JOHN SMITH left. Blacksmith.", "Prof. Dr. Weiß, Miss Marple. Weiß and Marple.",
+             "Доктор Петров пришёл. Петров сказал.", "Mrs Emma Smith. Smith.", "Ask the Dr. The end. The house."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal(docs, b"key").collect()}
+    for real in ("John", "JOHN", "Smith", "SMITH", "Weiß", "Marple", "Петров", "Emma"):
+        assert not any(real in text for text in got.values())
+    given, family = got[0].split()[1:3]
+    assert got[0] == f"Mr {given} {family} called. {family} said so, and {given.upper()} {family.upper()} left. Blacksmith."
+    assert got[3].split()[2:] == [f"{family}.", f"{family}."] and got[3].split()[1] != given
+    assert got[4] == texts[4]
+
+
 def test_ordered_shards_keep_the_order_of_keys(spark):
     from pyspark.sql import functions as F
 
