@@ -54,22 +54,28 @@ def pack(
     source: str = "source",
     cluster: Column | None = None,
     capacity: int = CAPACITY,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Place every word of every document in a sequence of at most ``capacity`` words.
 
     Returns one row per piece: shard, bin, offset, the document's id and source,
     first_word and n_words. Longer documents are cut into full sequences and a rest. A bin takes
     at most one document of each ``cluster`` (by default: of equal text), and of a source at
-    most about SOURCE_SHARE times its share. Null, empty and blank texts are pieces of no
+    most about SOURCE_SHARE times its share. ``groups`` has a cluster for some ids, one row each, which
+    goes before the document's own. Null, empty and blank texts are pieces of no
     words, which take up no room; null sources and clusters are values like others, and repeated
     rows are copies. Documents are dealt at random to shards of bounded size that are packed each alone.
     """
     cluster = F.xxhash64(F.col(text)) if cluster is None else cluster
-    sized = stored(
-        docs.select(F.col(id).alias("id"), F.col(source).alias("source"), cluster.cast("string").alias("cluster"),
-                    word_count(F.col(text)).alias("size")),
-        "pack-sizes",
-    )
+    sized = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), cluster.cast("string").alias("cluster"),
+                        word_count(F.col(text)).alias("size"))
+    if groups is not None:
+        # Joined to the sizes, so texts aren't shuffled.
+        given = groups.toDF("of", "given").withColumn("given", F.concat(F.lit("group "), F.col("given").cast("string")))
+        sized = sized.join(given, F.col("id") == F.col("of"), "left").select(
+            "id", "source", F.coalesce("given", "cluster").alias("cluster"), "size"
+        )
+    sized = stored(sized, "pack-sizes")
     rests = sized.withColumn("first_word", F.explode(
         F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity).cast("long"))
     )).withColumn("n_words", F.least(F.lit(capacity), F.col("size") - F.col("first_word")))

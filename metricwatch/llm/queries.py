@@ -28,8 +28,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence, and the place in it, of every piece of every document."""
-    return packing.pack(_table(spark, folder, "documents"))
+    """The training sequence, and the place in it, of every piece of every document; near duplicates go to different ones."""
+    docs = _table(spark, folder, "documents")
+    found = jaccard.near_duplicates(docs).where("n_shingles > 0 and component_id is not null")
+    return packing.pack(docs, groups=found.select("doc_id", "component_id").distinct())
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

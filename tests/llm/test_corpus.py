@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from metricwatch.llm import components, jaccard, linedup, mixing, packing, quality
+from metricwatch.llm import components, jaccard, linedup, mixing, packing, quality, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string, size long, id string"
@@ -163,6 +163,15 @@ def test_packing_places_every_word_once_without_conflicts(docs, texts):
         assert len({texts[r.doc_id] for r in held}) == len(held)
 
 
+def test_packed_near_duplicates_go_to_different_sequences(spark, scratch):
+    texts = [_text(0, 300), _text(0, 300).replace("w150", "x"), _text(0, 300).upper(), _text(1000, 200), "", "", None]
+    rows = [(k, t, f"s{k}") for k, t in enumerate(texts)] + [(None, "no id", "s"), (0, texts[0], "s0")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    packed = queries.packed_sequences(spark, scratch).collect()
+    assert len(packed) == len(rows)
+    assert len({(r.shard, r.bin) for r in packed if r.doc_id in (0, 1, 2)}) == 4
+
+
 def test_every_stage_takes_rows_like_these_and_none(spark, docs):
     for rows in (docs.drop("row", "size", "id"), docs.drop("row", "size", "id").limit(0)):
         columns = rows.columns
