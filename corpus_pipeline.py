@@ -20,8 +20,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out the lines that many documents share."""
-    cleaned = linedup.drop_shared_lines(docs).drop("lines")
+    """Take out the lines that many different documents share; copies of a document are left to the next stage."""
+    cleaned = linedup.drop_shared_lines(docs, copies_once=True).drop("lines")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

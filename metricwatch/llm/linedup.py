@@ -137,17 +137,26 @@ def _tree(path: str) -> pa.fs.FileSelector:
     return pa.fs.FileSelector(path, allow_not_found=True)
 
 
-def build_index(docs: DataFrame, text: str, min_docs: int, min_chars: int) -> tuple[str, int]:
-    """Index the lines found in at least ``min_docs`` documents; returns its folder and number of shards."""
+def build_index(docs: DataFrame, text: str, min_docs: int, min_chars: int, copies_once: bool = False) -> tuple[str, int]:
+    """Index the lines found in at least ``min_docs`` documents; returns its folder and number of shards.
+
+    With ``copies_once``, documents of equal text count as one.
+    """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).cast(pa.binary()).to_pylist()
             found = [np.unique(line_hashes(t or b"", min_chars)) for t in texts]
             keys = np.concatenate([*found, np.zeros(0, np.uint64)])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keys > 0].view(np.int64))], ["line"])
-
-    lines = docs.select(text).mapInArrow(distinct, "line long")
+            columns = [pa.array(keys[keys > 0].view(np.int64))]
+            if copies_once:
+                whole = np.array([xxh3_64_intdigest(t or b"") for t in texts], np.uint64)
+                columns.append(pa.array(np.repeat(whole, [len(k) for k in found])[keys > 0].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(columns, ["line", "whole"][: len(columns)])
+
+    lines = docs.select(text).mapInArrow(distinct, "line long, whole long" if copies_once else "line long")
+    if copies_once:
+        lines = lines.distinct()
     shared = stored(lines.groupBy("line").count().where(F.col("count") >= min_docs), "shared-lines")
     n_shards = shared.count() // SHARD_LINES + 1
 
@@ -165,15 +174,16 @@ def build_index(docs: DataFrame, text: str, min_docs: int, min_chars: int) -> tu
 
 
 def drop_shared_lines(
-    docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS
+    docs: DataFrame, text: str = "text", min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, copies_once: bool = False
 ) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_docs`` documents, in all of them.
 
     Returns the rows with all columns, the text without those lines, and
     ``lines``, a struct of ``total`` and ``dropped``. A null text is one empty line and
-    becomes empty. Each row is a document, repeated rows too.
+    becomes empty. Each row is a document, repeated rows too, but with ``copies_once`` rows of equal
+    text count as one, so that a text's own copies don't empty it.
     """
-    folder, n_shards = build_index(docs, text, min_docs, min_chars)
+    folder, n_shards = build_index(docs, text, min_docs, min_chars, copies_once)
     place = docs.columns.index(text)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

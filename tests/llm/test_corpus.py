@@ -172,6 +172,15 @@ def test_packed_near_duplicates_go_to_different_sequences(spark, scratch):
     assert len({(r.shard, r.bin) for r in packed if r.doc_id in (0, 1, 2)}) == 4
 
 
+def test_copies_of_a_document_reach_the_near_duplicate_stage(spark):
+    rows = [(k, "s", f"{_text(0, 50)}\n{_text(50, 50)}") for k in range(12)]
+    rows += [(100 + k, "s", f"Shared line\n{_text(1000 * k + 1000, 50)}") for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("n_chars", F.length("text"))
+    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert {r.text for r in cleaned.collect()} == {rows[0][2]} | {r[2].split("\n")[1] for r in rows[12:]}
+    assert corpus_pipeline.drop_near_duplicates(spark, cleaned, "").where("doc_id < 100").count() == 1
+
+
 def test_every_stage_takes_rows_like_these_and_none(spark, docs):
     for rows in (docs.drop("row", "size", "id"), docs.drop("row", "size", "id").limit(0)):
         columns = rows.columns
