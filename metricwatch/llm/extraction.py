@@ -33,6 +33,9 @@ MARKS = re.compile(
     r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I,
 )
 
+# Of those, the words for places whose articles are comments or teasers, not the page's own.
+OTHERS = re.compile(r"(?:^|\s|(?<!has)(?<!with)[_-])(?:comments?|disqus|related|replies|respond)(?:$|[\s_-])", re.I)
+
 # Blocks labelled by hand: words, link density, the same for the block before and after, what the markup
 # says (1 inside an article, -1 inside its surroundings, 0 nothing), and whether it is main text.
 LABELLED = (
@@ -64,11 +67,11 @@ class _Blocks(HTMLParser):
         self.found: list[tuple[str, int, int, int]] = []
         self.text: list[str] = []
         self.link_words = 0
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, mark, hidden, link
+        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, mark, hidden, link, whether an article undoes the mark
         self.count: Counter[str] = Counter()
 
-    def _state(self) -> tuple[int, bool, bool]:
-        return self.open[-1][1:] if self.open else (0, False, False)
+    def _state(self) -> tuple[int, bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (0, False, False, False)
 
     def _end_block(self) -> None:
         words = "".join(self.text).split()
@@ -92,16 +95,23 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        mark, hidden, link = self._state()
+        mark, hidden, link, loose = self._state()
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        if loose and tag in ARTICLE and (tag == "main" or not self.count["article"]):
+            mark = 0  # a class like "has-sidebar" only names what stands beside the article
         if mark >= 0 and tag not in ("html", "body"):
-            if tag in CHROME or named and tag not in ARTICLE and MARKS.search(named) or tag == "header" and mark == 0:
+            loose = False
+            if tag in CHROME or tag == "header" and mark == 0:
                 mark = -1
+            elif named and tag not in ARTICLE and MARKS.search(named):
+                mark, loose = -1, not OTHERS.search(named)
             elif tag in ARTICLE:
                 mark = -1 if re.search(r"comment|reply", named, re.I) else 1
         elif tag in ARTICLE and self.count["form"] and not named:
             mark = 1  # some sites put the whole page into one form
-        self.open.append((tag, mark, hidden or tag in HIDDEN, link or tag == "a"))
+        elif tag in CHROME or OTHERS.search(named):
+            loose = False
+        self.open.append((tag, mark, hidden or tag in HIDDEN, link or tag == "a", loose))
         self.count[tag] += 1
 
     def handle_endtag(self, tag):
@@ -111,7 +121,7 @@ class _Blocks(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data):
-        _, hidden, link = self._state()
+        _, hidden, link, _ = self._state()
         if not hidden:
             self.text.append(data)
             self.link_words += len(data.split()) if link else 0

@@ -109,6 +109,20 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert got[2] == got[3] == ""
 
 
+def _main(html):
+    """The blocks that stand inside an article."""
+    return [text for text, _, _, mark in extraction.page_blocks(html) if mark == 1]
+
+
+@pytest.mark.parametrize("names", ["content-sidebar-wrap", "layout has-sidebar", "has-comments", "nav-open site"])
+def test_wrappers_named_after_what_is_beside_an_article_do_not_hide_it(names):
+    """The pages are made up."""
+    beside = "<nav>No</nav><div class=comments><article>No</article></div><div class=related-posts><article>No</article></div><p>No"
+    for page in ("<main><article><p>Yes</article></main>", "<article><p>Yes</article>", "<main><p>Yes</main>"):
+        assert _main(f"<body><div class='{names}'>{page}{beside}</div>") == ["Yes"]
+    assert _main("<div class=sidebar><aside><article>No</article></aside></div>") == []
+
+
 def test_surrogates_are_of_the_same_kind_and_distinct(spark):
     """All persons, numbers and tokens are made up."""
     text = ("Dear Mrs. Anna Smith, Herr Bauer calls +1 (017) 555-7713, pays with 4242 4242 4242 4242, writes to ann@mail.example.com "
