@@ -25,6 +25,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style noscript template title head select textarea button iframe object svg math".split())
 CHROME = frozenset("nav aside footer form menu dialog".split())
 ARTICLE = frozenset("article main".split())
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 # Words in a class, id or role that mark what surrounds an article.
 MARKS = re.compile(
@@ -87,6 +88,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
+        if self.count["head"] and (tag == "body" or self.open[-1][0] == "head" and tag not in HEAD):
+            self._close("head")  # its end tag may be left out
         if tag in BLOCKS:
             self._end_block()
             if self.count["p"]:  # a paragraph ends where the next block begins

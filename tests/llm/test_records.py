@@ -123,6 +123,11 @@ def test_wrappers_named_after_what_is_beside_an_article_do_not_hide_it(names):
     assert _main("<div class=sidebar><aside><article>No</article></aside></div>") == []
 
 
+@pytest.mark.parametrize("start", ["<body><article>", "<article>", "<noscript><p>No</p></noscript><body><article>", "</head><body><article>"])
+def test_a_head_may_lack_its_end_tag(start):
+    assert _main(f"<html><head><title>No</title><meta name=a>{start}<p>Yes") == ["Yes"]
+
+
 def test_surrogates_are_of_the_same_kind_and_distinct(spark):
     """All persons, numbers and tokens are made up."""
     text = ("Dear Mrs. Anna Smith, Herr Bauer calls +1 (017) 555-7713, pays with 4242 4242 4242 4242, writes to ann@mail.example.com "
