@@ -33,7 +33,6 @@ SHARD_BYTES = 16 << 20  # text of one file
 KNOWN_WORDS = 400_000
 STOPS = (b".", b",")
 
-ROUNDS = 6
 PAIRS_A_ROUND = 1 << 14
 CELL_BITS = 20
 MIN_COUNT = 16  # a pair's own cost is a rule, so rare pairs stay
@@ -115,7 +114,7 @@ class Grammar:
         symbols, closes, rules = ids.astype(np.int64), np.zeros(len(ids), bool), []
         closes[np.cumsum(sizes) - 1] = True
         known = base
-        for _ in range(ROUNDS):
+        while len(symbols) > 1:
             pairs = symbols[:-1] << 32 | symbols[1:]
             # Counting by hash first leaves few pairs to sort, and loses none that occurs often.
             cell = cell_of(pairs)
@@ -133,9 +132,15 @@ class Grammar:
             right = np.append(chosen, -1)[at] == pairs[maybe]
             rank = np.full(len(pairs), len(chosen), np.int32)
             rank[maybe[right]] = at[right]
-            # Of overlapping pairs the more frequent one wins, of equal ones the first.
+            # Of overlapping pairs the more frequent one wins, of equal ones every other, from the first on.
             rank = np.pad(rank, 1, constant_values=len(chosen))
-            wins = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]))
+            own, before, after = rank[1:-1], rank[:-2], rank[2:]
+            win = (own < len(chosen)) & (own <= before) & (own <= after)
+            run = np.flatnonzero((own < len(chosen)) & (own == before))  # in runs of one id, all pairs but the first
+            begins = np.flatnonzero(np.diff(run, prepend=-2) != 1)
+            nth = np.arange(len(run)) - np.repeat(begins, np.diff(begins, append=len(run)))
+            win[run[nth % 2 == 0]] = False
+            wins = np.flatnonzero(win)
             symbols[wins] = known + rank[wins + 1]
             closes[wins] = closes[wins + 1]
             keep = np.ones(len(symbols), bool)

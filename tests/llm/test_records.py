@@ -70,6 +70,14 @@ def test_grammar_expands_single_documents_and_saves_space():
         assert grammar.expand(k, k + 1).tolist() == ids[ends[k] - sizes[k] : ends[k]].tolist()
 
 
+def test_long_repeated_passages_become_one_symbol():
+    passage, run = np.arange(1000), np.full(5000, 7)
+    ids = np.concatenate([*[passage] * 20, run])
+    grammar = tokens.Grammar.compress(ids, np.array([1000] * 20 + [5000]))
+    assert np.diff(grammar.starts).tolist()[:20] == [1] * 20 and len(grammar.symbols) < 20 + 2 * tokens.MIN_COUNT
+    assert grammar.expand(0, 21).tolist() == ids.tolist()
+
+
 def test_nearest_finds_what_brute_force_finds(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(3000, 16)) + 3 * rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)]
