@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.llm import extraction, jaccard, linedup, mixing, neighbours, packing, quality, surrogates, tokens, warc
+from metricwatch.llm import (
+    audit, clustering, extraction, jaccard, linedup, mixing, neighbours, packing, quality, scoring, surrogates, tokens, warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +88,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = extraction.main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return scoring.text_scores(_table(spark, folder, "documents"), model)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order in which they could run."""
+    return audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every vector, by exact integer distances."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
