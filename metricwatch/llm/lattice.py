@@ -62,13 +62,13 @@ class Pieces:
 
 
 class Lattice:
-    """All paths through a list of words."""
+    """All paths through a list of words, each under all sets of probabilities or under its own one in ``sets``."""
 
-    def __init__(self, words: list[bytes], pieces: Pieces):
+    def __init__(self, words: list[bytes], pieces: Pieces, sets: np.ndarray | None = None):
         text = np.frombuffer(b"".join(START + w + b"\0" for w in words), np.uint8).astype(np.uint64)
         lengths = np.array([len(w) + 2 for w in words], np.int64)  # a node before each byte and one at the end
         first = np.cumsum(lengths) - lengths
-        self.pieces, self.first, self.last = pieces, first, first + lengths - 1
+        self.shape, self.first, self.last = pieces.log_p.shape, first, first + lengths - 1
         depth = np.arange(len(text)) - np.repeat(first, lengths)
         left = np.repeat(self.last, lengths) - np.arange(len(text))
         found, at, hashes = [], np.arange(len(text)), np.zeros(len(text), np.uint64)
@@ -82,15 +82,20 @@ class Lattice:
                 hit = known[place] == hashes
                 found.append(np.stack([at[hit], at[hit] + n, number[place[hit]]]))
         self.start, self.end, self.piece = np.concatenate(found, axis=1)
-        self.depth = depth
+        self.depth, self.sets = depth, sets
+        if sets is None:
+            self.log_p, self.stop = pieces.log_p[self.piece], pieces.log_p[STOP]
+        else:
+            self.edge_set = np.repeat(sets, lengths)[self.start]
+            self.log_p, self.stop = pieces.log_p[self.piece, self.edge_set][:, None], pieces.log_p[STOP, sets][:, None]
 
     def _sums(self, near: np.ndarray, far: np.ndarray, begin: np.ndarray, backward: bool = False) -> np.ndarray:
         """At each node, the log of the summed probability of all paths between it and its word's begin."""
-        score = np.full((len(self.depth), self.pieces.log_p.shape[1]), -np.inf)
+        score = np.full((len(self.depth), self.log_p.shape[1]), -np.inf)
         score[begin] = 0.0
         depth = -self.depth[far] if backward else self.depth[far]
-        order = np.lexsort((far, depth))
-        near, far, depth, log_p = near[order], far[order], depth[order], self.pieces.log_p[self.piece[order]]
+        order = np.argsort(depth * len(self.depth) + far)
+        near, far, depth, log_p = near[order], far[order], depth[order], self.log_p[order]
         groups = np.flatnonzero(np.diff(far, prepend=-1))  # pieces that lead to the same node
         levels = np.flatnonzero(np.diff(depth[groups], prepend=np.iinfo(np.int64).min // 2))
         for a, b in zip(levels, [*levels[1:], len(groups)]):
@@ -105,15 +110,14 @@ class Lattice:
 
     def log_probability(self) -> np.ndarray:
         """The natural logarithm of each word's probability, one column for each set."""
-        return self._sums(self.start, self.end, self.first)[self.last] + self.pieces.log_p[STOP]
-
-    def uses(self, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in words that count by their weights, one column for each set."""
-        ahead = self._sums(self.start, self.end, self.first)
-        behind = self._sums(self.end, self.start, self.last, backward=True)
-        word = np.searchsorted(self.first, self.start, side="right") - 1
-        path = ahead[self.start] + self.pieces.log_p[self.piece] + behind[self.end] - ahead[self.last][word]
-        share = np.exp(path) * weights[word]
-        used = np.stack([np.bincount(self.piece, s, len(self.pieces.log_p)) for s in share.T], axis=1)
-        used[STOP] = weights.sum(axis=0)
+        return self._sums(self.start, self.end, self.first)[self.last] + self.stop
+
+    def uses(self) -> np.ndarray:
+        """How often each piece is expected in the words of each set."""
+        ahead = self._sums(self.start, self.end, self.first)[:, 0]
+        behind = self._sums(self.end, self.start, self.last, backward=True)[:, 0]
+        whole = np.repeat(ahead[self.last], self.last - self.first + 1)[self.start]
+        share = np.exp(ahead[self.start] + self.log_p[:, 0] + behind[self.end] - whole)
+        used = np.bincount(self.piece * self.shape[1] + self.edge_set, share, self.shape[0] * self.shape[1]).reshape(self.shape)
+        used[STOP] = np.bincount(self.sets, minlength=self.shape[1])
         return used

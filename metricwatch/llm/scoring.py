@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ COUNTED = 1 << 19  # different words that a task counts before it passes them on
 SHARED = 1 << 20  # numbers in the table of frequent words, 8 bytes each
 SHARED_BYTES = 64  # longest word in it
 ROWS = 1 << 16  # rows of words that a task returns at a time
+TEXTS = 256  # texts that a task scores at a time
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -42,17 +44,16 @@ def _words(text: bytes | None) -> list[bytes]:
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """ln Γ(x) for x of 1 or more, by Stirling's series eight steps up."""
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - sum(
-        np.log(x + k) for k in range(8)
-    )
+    y, steps = x + 8, np.log(x * (x + 1) * (x + 2) * (x + 3)) + np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + (1 / 12 - (1 / 360 - 1 / 1260 / y**2) / y**2) / y - steps
 
 
 def _drawn(log_p: np.ndarray, times: np.ndarray) -> np.ndarray:
     """The log weight of drawing a word so many times from the urn, of which each draw adds one more."""
-    weight = log_p + np.log(REPEATS)
-    start = np.exp(weight)
-    return weight + np.where(times[:, None] > 1, _log_gamma(start + times[:, None]) - _log_gamma(start + 1), 0.0)
+    weight, again = log_p + np.log(REPEATS), np.flatnonzero(times > 1)
+    start = np.exp(weight[again])
+    weight[again] += _log_gamma(start + times[again, None]) - _log_gamma(start + 1)
+    return weight
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,11 @@ def _matrix(column: pa.ListArray, languages: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, languages)
 
 
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    ends = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(matrix.reshape(-1)))
+
+
 def _totals(words: DataFrame, rows: DataFrame, languages: int) -> Totals:
     n = [F.col("n")[k] for k in range(languages)]
     several = lambda condition: F.array(*(F.count_if(condition(x)) for x in n))
@@ -158,7 +164,8 @@ def fit_pieces(words: DataFrame, model: str, languages: int) -> Pieces:
         def uses(batches: Iterator[pa.RecordBatch], pieces: Pieces = pieces) -> Iterator[pa.RecordBatch]:
             used = np.zeros(pieces.log_p.shape)
             for batch in batches:
-                used += Lattice(batch.column(0).to_pylist(), pieces).uses((_matrix(batch.column(1), languages) > 0) * 1.0)
+                words, (at, lang) = batch.column(0).to_pylist(), np.nonzero(_matrix(batch.column(1), languages))
+                used += Lattice([words[k] for k in at], pieces, lang).uses()
             piece, lang = np.nonzero(used)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (piece, lang, used[piece, lang])], ["piece", "lang", "used"])
 
@@ -190,11 +197,7 @@ def text_scores(
         for batch in batches:
             counts = _matrix(batch.column(1), languages)
             log_p = totals.log_p(counts, Lattice(batch.column(0).to_pylist(), pieces).log_probability())
-            ends = pa.array(np.arange(len(counts) + 1) * languages, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts.sum(1)), pa.ListArray.from_arrays(ends, pa.array(log_p.reshape(-1)))],
-                ["word", "n", "log_p"],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts.sum(1)), _lists(log_p)], ["word", "n", "log_p"])
 
     scored = stored(words.mapInArrow(score_words, "word binary, n long, log_p array<double>"), "word-scores")
     short = scored.where((F.octet_length("word") <= SHARED_BYTES) & (F.col("n") > 0))
@@ -204,32 +207,40 @@ def text_scores(
     shared_p = np.array(frequent["log_p"].to_pylist(), np.float64).reshape(-1, languages)
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: k for k, w in enumerate(shared_words)}
-        base = totals.base(shared_n)
+        place, base = {w: k for k, w in enumerate(shared_words)}, totals.base(shared_n)
         for batch in batches:
-            found = []
-            for text in batch.column(1).cast(pa.binary()):
-                counts = Counter(_words(text.as_py()))
-                here = [(place[w], n) for w, n in counts.items() if w in place]
-                at, n = np.array(here, np.int64).reshape(-1, 2).T
-                total = counts.total()
-                found.append({
-                    "n_words": total, "n_known": int(n.sum()), "base": float(base[at] @ n),
-                    "log_p": _drawn(shared_p[at], n).sum(0) + totals.frame(total),
-                    "rare": [{"word": w, "n": n} for w, n in counts.items() if w not in place],
-                })
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, kind)], ["id", "held_out", "found"])
-
-    kind = pa.struct([
-        ("n_words", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("log_p", pa.list_(pa.float64())),
-        ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
-    ])
+            for part in (batch.slice(a, TEXTS) for a in range(0, len(batch), TEXTS)):
+                at, times, words, sizes, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [], []
+                for text in part.column(1).cast(pa.binary()):
+                    counts = Counter(_words(text.as_py()))
+                    at.append(np.fromiter(map(place.get, counts, repeat(-1)), np.int64, len(counts)))
+                    times.append(np.fromiter(counts.values(), np.int64, len(counts)))
+                    words += compress(counts, at[-1] < 0)
+                    sizes.append(len(counts))
+                    lengths.append(counts.total())
+                at, times, text = np.concatenate(at), np.concatenate(times), np.repeat(np.arange(len(part)), sizes)
+                known = at >= 0
+                here, n = text[known], times[known]
+                each = lambda x: np.bincount(here, x, len(part)).astype(np.float64)
+                log_p = np.stack([each(x) for x in _drawn(shared_p[at[known]], n).T], axis=1)
+                log_p += np.array([totals.frame(x) for x in lengths]).reshape(-1, languages)
+                rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times[~known])], ["word", "n"])
+                ends = np.cumsum([0, *np.bincount(text[~known], minlength=len(part))])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0), part.column(2), pa.array(lengths, pa.int64()), pa.array(each(n).astype(np.int64)),
+                        pa.array(each(base[at[known]] * n)), _lists(log_p),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare),
+                    ],
+                    ["id", "held_out", "n_words", "n_known", "base", "log_p", "rare"],
+                )
+
     schema = (
-        f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, found struct<n_words: long, n_known: long, "
-        "base: double, log_p: array<double>, rare: array<struct<word: binary, n: long>>>"
+        f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_words long, n_known long, base double, "
+        "log_p array<double>, rare array<struct<word: binary, n: long>>"
     )
     texts = rows.select("id", "text", "held_out").mapInArrow(score_texts, schema)
-    texts = stored(texts.select("id", "held_out", "found.*").withColumn("row", F.monotonically_increasing_id()), "texts")
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
 
     def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -60,7 +60,8 @@ def test_word_probability_and_uses_sum_over_all_cuts():
         assert np.allclose(got, np.log(each.sum(0)))
         for cut, share in zip(cuts, each / each.sum(0)):
             np.add.at(uses, cut, share)
-    assert np.allclose(lattice.uses(np.ones((len(words), 2))), uses)
+    both = Lattice(words * 2, pieces, np.repeat([0, 1], len(words)))
+    assert np.allclose(both.uses(), uses)
 
 
 def _docs():
