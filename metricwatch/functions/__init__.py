@@ -4,7 +4,6 @@ from metricwatch.functions.dates import weekday_name, year_month, year_week
 from metricwatch.functions.numeric import (
     from_units,
     money_sum,
-    money_units,
     ratio_pct,
     round_away,
     round_even,
@@ -15,7 +14,6 @@ from metricwatch.functions.text import map_values, normalize_code, strip_text, t
 
 __all__ = [
     "from_units",
-    "money_units",
     "map_values",
     "money_sum",
     "normalize_code",

@@ -41,16 +41,11 @@ def round_away(x: Column, digits: int) -> Column:
     return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale
 
 
-def money_units(x: Column) -> Column:
-    """A money value as whole micro-units."""
-    return F.rint(x * MONEY_SCALE).cast("long")
-
-
 def units_sum(x: Column) -> Column:
     """Exact sum of a money column in micro-units, as decimal(38,0); null when there is no value."""
-    units, scale = money_units(x), F.lit(MONEY_SCALE)
-    pounds = F.sum(F.call_function("div", units, scale)).cast("decimal(20,0)")
-    return (pounds * scale + F.sum(units % scale)).cast("decimal(38,0)")
+    pounds, scale = F.floor(x), F.lit(MONEY_SCALE)
+    rest = F.rint((x - pounds) * scale).cast("long")
+    return (F.sum(pounds).cast("decimal(20,0)") * scale + F.sum(rest)).cast("decimal(38,0)")
 
 
 def from_units(total: Column) -> Column:

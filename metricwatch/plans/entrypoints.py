@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricwatch.operators import causes as C
 from metricwatch.operators import clean as CL
+from metricwatch.operators import customers as CU
 from metricwatch.operators import drift as D
 from metricwatch.operators import forest as FO
 from metricwatch.operators import kpis as K
 from metricwatch.operators import quality as Q
 from metricwatch.operators import reports as R
+from metricwatch.operators import spans as SP
+from metricwatch.operators.cusum import cusum_drift_alerts as _cusum_drift_alerts
+from metricwatch.operators.forest_history import multi_kpi_anomalies_as_of as _anomalies_as_of
 from metricwatch.operators.sampling import sales_sample as _sales_sample
+from metricwatch.operators.stock import stock_reconciliation as _stock_reconciliation
 from metricwatch.plans import jobs
 from metricwatch.schemas import SALES_DAY_COLUMNS
 from metricwatch.session import materialize, work_dir
-from metricwatch.sources import read_raw, read_raw_inputs
+from metricwatch.sources import read_raw, read_raw_inputs, write_table
 
 
 def _clean(spark: SparkSession, base: str) -> jobs.CleanTables:
@@ -176,6 +181,24 @@ def approx_daily_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     return K.approx_daily_distinct_counts(clean_sales(spark, base))
 
 
+def customers_by_period(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Exact distinct customers per day, week and month; writes each day's customers and counts from that table."""
+    path = f"{out or work_dir(spark, 'customers_by_period')}/customer_days"
+    write_table(CU.customer_days(clean_sales(spark, base)), path)
+    return CU.customers_by_period(spark.read.parquet(path))
+
+
+def guest_checkout_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly orders, revenue and returns of guests and of known customers."""
+    return CU.guest_checkout_kpis(clean_sales(spark, base))
+
+
+def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Successive stock counts with the sales, returns and claims between them, and what these don't explain."""
+    c = _clean(spark, base)
+    return _stock_reconciliation(c.inventory, c.sales, c.returns)
+
+
 def sales_sample(spark: SparkSession, base: str) -> DataFrame:
     """The seeded sample, also registered with the daily KPIs as SQL views.
 
@@ -216,6 +239,16 @@ def multi_kpi_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return FO.multi_kpi_anomalies(_daily(spark, base))
 
 
+def multi_kpi_anomalies_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """The forest's alerts as they would have fired on each day, from the history up to it."""
+    return _anomalies_as_of(_daily(spark, base))
+
+
+def cusum_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Slow, lasting shifts of profit, conversion, refund rate and stock consistency, by cumulative sums."""
+    return _cusum_drift_alerts(_daily(spark, base), _inventory_daily(spark, base))
+
+
 def country_multi_kpi_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Isolation-forest anomalies per country's daily sales KPIs."""
     return FO.country_multi_kpi_anomalies(materialize(country_daily_kpis(spark, base)))
@@ -311,6 +344,21 @@ def explain_inventory_alerts(spark: SparkSession, base: str) -> DataFrame:
     return C.explain_inventory_alerts(_distinct_alerts(inventory_drift_alerts(spark, base)))
 
 
+def profit_alert_contributions(spark: SparkSession, base: str) -> DataFrame:
+    """What each country, supplier, category and code contributed to the change behind each profit alert."""
+    return SP.profit_alert_contributions(materialize(profit_drift_alerts(spark, base)), _enriched(spark, base))
+
+
+def conversion_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Median prices on the day of each conversion alert against the week before."""
+    return SP.conversion_price_changes(materialize(conversion_drift_alerts(spark, base)), clean_sales(spark, base))
+
+
+def refund_claims_without_sale(spark: SparkSession, base: str) -> DataFrame:
+    """Refund claims that no returned sale line of the same code explains."""
+    return SP.refund_claims_without_sale(clean_returns(spark, base), clean_sales(spark, base))
+
+
 def _explain(spark: SparkSession, base: str, alerts: DataFrame, daily: DataFrame) -> DataFrame:
     c = _clean(spark, base)
     return C.explain_alerts(alerts, daily, c.sales, c.products, c.returns)

@@ -13,12 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from metricwatch.schemas import RAW_SCHEMAS
 
 # Text that CSV producers use for "no value".
-NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A")
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def _exists(path: str) -> bool:
@@ -88,13 +91,15 @@ def read_raw_inputs(spark: SparkSession, base: str) -> RawInputs:
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read headed CSV with a declared schema; common "missing" tokens become null in every column.
 
-    White space inside values is kept, and doubled quotes are unescaped. Values
-    that don't fit their column's type stop the read. Files with line breaks
-    inside values need ``multi_line``, which reads each file in one task.
+    Columns are found by their names in the header, in any order; others are ignored. A file without one of the
+    expected columns stops the read, and so does a file whose header differs from the first one's. White
+    space inside values is kept, and doubled quotes are unescaped. Values that don't fit their column's type stop the
+    read. Files with line breaks inside values need ``multi_line``, which reads each file in one task, so large tables
+    should come as many files.
     """
-    df = (
-        spark.read.schema(StructType([StructField(f.name, StringType()) for f in schema.fields]))
-        .option("header", True)
+    found = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
@@ -102,11 +107,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_lin
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    missing = [f.name for f in schema.fields if f.name not in found.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {', '.join(found.columns)}")
     cols = []
     for field in schema.fields:
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
         cols.append(F.when(~c.isin(*NULL_TOKENS), c).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return found.select(*cols)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
