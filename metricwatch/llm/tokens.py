@@ -41,8 +41,11 @@ MIN_COUNT = 16  # a pair's own cost is a rule, so rare pairs stay
 def joined(pieces: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """The picked pieces in a row; ``pieces`` holds all of them end to end, ``lengths`` long each."""
     first, repeats = np.cumsum(lengths) - lengths, lengths[picks]
-    shift = first[picks] - (np.cumsum(repeats) - repeats)
-    return pieces[np.repeat(shift, repeats) + np.arange(int(repeats.sum()))]
+    shift, total = first[picks] - (np.cumsum(repeats) - repeats), int(repeats.sum())
+    kind = np.int32 if max(total, len(pieces)) < 1 << 31 else np.int64
+    place = np.repeat(shift.astype(kind), repeats)
+    place += np.arange(total, dtype=kind)
+    return pieces[place]
 
 
 class WordEncoder:
@@ -79,7 +82,7 @@ class WordEncoder:
         found = words.flatten().dictionary_encode()
         pieces = [*self._ids(found.dictionary.cast(pa.large_binary()).to_pylist()), [end_id]]
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter(chain.from_iterable(pieces), np.int64, int(length.sum()))
+        flat = np.fromiter(chain.from_iterable(pieces), np.int32, int(length.sum()))
         ends = words.offsets.to_numpy()[1:]
         sequence = np.insert(found.indices.to_numpy(), ends, len(pieces) - 1)
         sizes = np.diff(np.cumsum(length[sequence])[ends + np.arange(len(ends))], prepend=0)
@@ -111,41 +114,47 @@ class Grammar:
     def compress(cls, ids: np.ndarray, sizes: np.ndarray) -> Grammar:
         """Compress documents of the given sizes."""
         base = int(ids.max()) + 1 if len(ids) else 0
-        symbols, closes, rules = ids.astype(np.int64), np.zeros(len(ids), bool), []
+        symbols, closes, rules = ids.astype(np.int32), np.zeros(len(ids), bool), []
         closes[np.cumsum(sizes) - 1] = True
         known = base
-        while len(symbols) > 1:
-            pairs = symbols[:-1] << 32 | symbols[1:]
+        # A pair that is rare stays rare, so after the first round only new and frequent pairs are counted.
+        at = np.flatnonzero(~closes)
+        while len(at):
+            pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
             # Counting by hash first leaves few pairs to sort, and loses none that occurs often.
             cell = cell_of(pairs)
-            maybe = np.flatnonzero((np.bincount(cell, minlength=1)[cell] >= MIN_COUNT) & ~closes[:-1])
-            found, counts = np.unique(pairs[maybe], return_counts=True)
+            maybe = np.bincount(cell)[cell] >= MIN_COUNT
+            at, pairs, cell = at[maybe], pairs[maybe], cell[maybe]
+            found, counts = np.unique(pairs, return_counts=True)
             often = np.flatnonzero(counts >= MIN_COUNT)
-            often = often[np.argsort(-counts[often], kind="stable")[:PAIRS_A_ROUND]]
             if not len(often):
                 break
-            chosen = found[often]
+            chosen = found[often[np.argsort(-counts[often], kind="stable")[:PAIRS_A_ROUND]]]
             # Of chosen pairs with one hash the most frequent is replaced now, the others in the next round.
             table = np.full(1 << CELL_BITS, len(chosen), np.int32)
             table[cell_of(chosen[::-1])] = np.arange(len(chosen), dtype=np.int32)[::-1]
-            at = table[cell[maybe]]
-            right = np.append(chosen, -1)[at] == pairs[maybe]
-            rank = np.full(len(pairs), len(chosen), np.int32)
-            rank[maybe[right]] = at[right]
+            own = table[cell]
+            own[np.append(chosen, -1)[own] != pairs] = len(chosen)
             # Of overlapping pairs the more frequent one wins, of equal ones every other, from the first on.
-            rank = np.pad(rank, 1, constant_values=len(chosen))
-            own, before, after = rank[1:-1], rank[:-2], rank[2:]
+            touch = np.diff(at) == 1
+            before = np.insert(np.where(touch, own[:-1], len(chosen)), 0, len(chosen))
+            after = np.append(np.where(touch, own[1:], len(chosen)), len(chosen))
             win = (own < len(chosen)) & (own <= before) & (own <= after)
             run = np.flatnonzero((own < len(chosen)) & (own == before))  # in runs of one id, all pairs but the first
             begins = np.flatnonzero(np.diff(run, prepend=-2) != 1)
             nth = np.arange(len(run)) - np.repeat(begins, np.diff(begins, append=len(run)))
             win[run[nth % 2 == 0]] = False
-            wins = np.flatnonzero(win)
-            symbols[wins] = known + rank[wins + 1]
+            wins = at[win]
+            symbols[wins] = known + own[win]
             closes[wins] = closes[wins + 1]
-            keep = np.ones(len(symbols), bool)
+            again, keep = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+            again[at[~win]] = True
             keep[wins + 1] = False
-            symbols, closes = symbols[keep], closes[keep]
+            symbols, closes, again = symbols[keep], closes[keep], again[keep]
+            made = symbols >= known
+            again |= made
+            again[:-1] |= made[1:]
+            at = np.flatnonzero(again & ~closes)
             rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
             known += len(chosen)
         rules = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
@@ -210,7 +219,7 @@ def write_tokens(
     def write(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"])
         shard, docs_ = int(group["shard"].iloc[0]), group["id"].to_numpy(np.int64)
-        ids, sizes = _encoder(tokenizer).encode(group["text"].tolist(), end_id)
+        ids, sizes = _encoder(tokenizer).encode(group.pop("text").tolist(), end_id)
         file = write_whole(folder, f"{shard:07d}.ids", Grammar.compress(ids, sizes).to_bytes(docs_))
         return pd.DataFrame({"shard": [shard], "file": [file], "n_docs": [len(docs_)], "n_tokens": [len(ids)]})
 
