@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from metricwatch.llm.components import components
-from metricwatch.llm.storage import stored
+from metricwatch.llm.storage import likely_in, stored
 
 NGRAM = 5
 SIMILARITY = 80  # percent
@@ -230,7 +230,7 @@ def near_duplicates(
         return pd.DataFrame({"a": ids, "b": ids[connect(sets, percent)]}).query("a != b")
 
     tasks = stored(_tasks(stored(members, "near-members"), percent), "near-tasks")
-    links = slim.join(tasks, "id").groupBy("task").applyInPandas(compare, "a long, b long")
+    links = likely_in(slim, "id", tasks).join(tasks, "id").groupBy("task").applyInPandas(compare, "a long, b long")
     linked = components(links)
     copies = classes.select("digest", "first").join(
         linked.select(F.col("node").alias("first"), "component"), "first", "left"

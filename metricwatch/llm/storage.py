@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.session import work_dir
 
+FILTER_BITS = 27  # of the largest map of ids, 16 MB
 KEYS_PER_SHARD = 32  # keys that decide about the borders of ordered shards
 
 
@@ -34,6 +35,29 @@ def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def likely_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose key is in ``ids``, a stored table of its own, and a few others.
+
+    For use before a join that few rows survive, so that the others aren't shuffled. Each id sets one bit of a map with
+    16 bits an id, and at most FILTER_BITS: with more ids than that, more other rows pass, and the join stays as right.
+    """
+    size = 1 << min(FILTER_BITS, max(15, (16 * ids.count()).bit_length()))
+    place = lambda c: F.pmod(F.xxhash64(F.col(c)), F.lit(size)) + 1
+    found = ids.select(place(key).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")
+    )
+    flags = np.zeros(size // 8, np.uint8)
+    for part, bits in found.collect():
+        flags[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    @F.pandas_udf("boolean")
+    def marked(at: pd.Series) -> pd.Series:
+        bit = at.to_numpy(np.int64) - 1
+        return pd.Series(flags[bit >> 3] >> (bit & 7) & 1 == 1)
+
+    return df.where(F.col(key).isNotNull()).where(marked(place(key)))
+
+
 def ordered_shards(df: DataFrame, key: str, weight: Column, target: int) -> DataFrame:
     """Add ``shard``: neighbouring keys together, about ``target`` of ``weight`` in each.
 

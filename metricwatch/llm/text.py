@@ -19,5 +19,5 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words, without building the array."""
-    marks = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{SPACE}]*[^{SPACE}]+", "x")
+    marks = F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{SPACE}]+", "x")
     return F.length(F.regexp_replace(marks, f"[{SPACE}]+", "")).cast("long")

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from metricwatch.llm import components, jaccard, linedup, mixing, packing, quality, queries
+from metricwatch.llm.storage import likely_in
+from metricwatch.llm.text import word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string, size long, id string"
@@ -193,3 +196,19 @@ def test_every_stage_takes_rows_like_these_and_none(spark, docs):
 def test_whole_pipeline(spark, data_dir):
     packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert packed.count() > 0
+
+
+def test_likely_rows_hold_all_wanted_ones(spark):
+    wanted = [0, 1, 7, -5, 10**15, 999]
+    ids = spark.createDataFrame([(k,) for k in wanted], "id long")
+    rows = spark.range(-10, 40_000).unionByName(ids).unionByName(spark.createDataFrame([(None,)], "id long"))
+    got = [r.id for r in likely_in(rows, "id", ids).collect()]
+    assert set(wanted) <= set(got) and len(got) < 60
+    assert likely_in(rows, "id", ids.where("id is null")).count() == 0
+
+
+def test_words_are_counted_in_time_with_long_white_space(spark):
+    text = "one  two" + " " * 1_000_000
+    began = time.time()
+    assert spark.createDataFrame([(text,), (None,)], "t string").select(word_count(F.col("t"))).collect() == [(2,), (0,)]
+    assert time.time() - began < 10
