@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from metricwatch import config
 from metricwatch.operators.forest import average_path_length, grow_tree
 
-BLOCK_DAYS = 32
+BLOCK_DAYS = 16
 
 
 class Forest:
