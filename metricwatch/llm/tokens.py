@@ -12,10 +12,11 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -59,18 +60,20 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, words: list[bytes]) -> list[list[int]]:
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, four bytes each: far smaller than lists of numbers."""
         stems = [w[:-1] if w[-1:] in STOPS and w[-2:-1].isalnum() else w for w in words]
         new = dict.fromkeys([*STOPS, *stems])
         new = [w for w in new if w not in self.known]
-        found = {w: [t.id for t in self.tokenizer.model.tokenize(w.decode())] for w in new if w.isalpha()}
+        packed = lambda ids: array("i", ids).tobytes()
+        found = {w: packed([t.id for t in self.tokenizer.model.tokenize(w.decode())]) for w in new if w.isalpha()}
         other = [w for w in new if not w.isalpha()]
         for k in range(0, len(other), 10_000):
             part = other[k : k + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            found |= zip(part, (e.ids for e in encoded))
+            found |= zip(part, (packed(e.ids) for e in encoded))
         ids = {s: found[s] if s in found else self.known[s] for s in (*STOPS, *stems)}
         whole = [ids[s] if len(s) == len(w) else ids[s] + ids[w[-1:]] for s, w in zip(stems, words)]
         self.known |= islice(found.items(), KNOWN_WORDS - len(self.known))
@@ -80,9 +83,9 @@ class WordEncoder:
         """The ids of all texts, each closed by ``end_id``, and the number of ids of each."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
         found = words.flatten().dictionary_encode()
-        pieces = [*self._ids(found.dictionary.cast(pa.large_binary()).to_pylist()), [end_id]]
-        length = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter(chain.from_iterable(pieces), np.int32, int(length.sum()))
+        pieces = [*self._ids(found.dictionary.cast(pa.large_binary()).to_pylist()), np.int32(end_id).tobytes()]
+        length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        flat = np.frombuffer(b"".join(pieces), np.int32)
         ends = words.offsets.to_numpy()[1:]
         sequence = np.insert(found.indices.to_numpy(), ends, len(pieces) - 1)
         sizes = np.diff(np.cumsum(length[sequence])[ends + np.arange(len(ends))], prepend=0)
@@ -97,7 +100,7 @@ def _encoder(path: str) -> WordEncoder:
 
 def cell_of(pairs: np.ndarray) -> np.ndarray:
     """A hash of each pair, below 2 ** CELL_BITS."""
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int32)
 
 
 @dataclass
@@ -123,7 +126,7 @@ class Grammar:
             pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
             # Counting by hash first leaves few pairs to sort, and loses none that occurs often.
             cell = cell_of(pairs)
-            maybe = np.bincount(cell)[cell] >= MIN_COUNT
+            maybe = (np.bincount(cell) >= MIN_COUNT)[cell]
             at, pairs, cell = at[maybe], pairs[maybe], cell[maybe]
             found, counts = np.unique(pairs, return_counts=True)
             often = np.flatnonzero(counts >= MIN_COUNT)
