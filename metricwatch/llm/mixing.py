@@ -135,11 +135,12 @@ def mix(
             "key",
             F.pmod(_random(SEED + 1, F.col("key"), F.col("slot")), F.col("n_shards")).alias("shard"),
             "slot",
+            # As a decimal, since the product of a large source's block number and the step exceeds a long.
             F.pmod(
-                F.col("slot") % F.col("n_blocks") * F.col("step")
+                (F.col("slot") % F.col("n_blocks")).cast("decimal(19,0)") * F.col("step").cast("decimal(10,0)")
                 + F.pmod(_random(SEED + 2, F.col("key"), F.col("pass")), F.col("n_blocks")),
                 F.col("n_blocks"),
-            ).alias("block"),
+            ).cast("long").alias("block"),
         )
     )
     first, end = F.col("block") * block_words, (F.col("block") + 1) * block_words
