@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates for personal data, under the key in SURROGATE_KEY."""
-    key = os.environ.get("SURROGATE_KEY", "not secret").encode()
-    return surrogates.replace_personal(_table(spark, folder, "documents"), key)
+    """Every document with surrogates for personal data, under the key in SURROGATE_KEY or else a new one."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
+    return surrogates.replace_personal(_table(spark, folder, "documents"), key.encode())
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,7 @@ NAME_WORD = re.compile(_WORD)
 # What every value or title has near its start; the patterns are tried only there.
 ANCHOR = re.compile(rf"[\d@]|\b(?:(?:{TITLE})\b|gh[pousr]_|sk-|AKIA)")
 SPACE = re.compile(r"\s")
+SAME_FORMAT = 5  # attempts after which surrogates may leave a value's format
 REACH = 48  # characters after an anchor that a value with spaces may take up
 
 # Given names by script and gender; family names are made of syllables.
@@ -120,20 +121,27 @@ def name_words(kind: str, value: str) -> list[tuple[int, int, str, str]]:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of a value; ``kind`` is one of KINDS, or of name_words() for a word of a name."""
-    draw = _Draw(key, kind, value, str(attempt))
+    """The replacement of a value; ``kind`` is one of KINDS, or of name_words() for a word of a name.
+
+    It has the value's format at first. A corpus may hold every value of a short format, so after SAME_FORMAT attempts
+    addresses take any numbers, and all else grows by a character an attempt.
+    """
+    draw, wider = _Draw(key, kind, value, str(attempt)), max(0, attempt - SAME_FORMAT)
     if kind.startswith("word:"):
         return _name(value, draw, kind[-1], attempt)
     if kind == "email":
         local, _, host = value.partition("@")
         # Under a reserved domain, so that no surrogate is somebody's address.
-        return f"{_recast(local, draw)}@{_recast(host.partition('.')[0], draw)}.example.com"
+        return f"{_recast(local + 'x' * wider, draw)}@{_recast(host.partition('.')[0], draw)}.example.com"
+    valid_card = kind == "card" and _luhn(re.sub(r"\D", "", value)) == 0
+    if kind != "ip":
+        value += "0" * wider
     if kind == "secret":
         fixed = re.match(r"AKIA|gh[pousr]_|sk-|", value)[0]
         return fixed + _recast(value[len(fixed):], draw, hexadecimal=not fixed)
     if kind == "ip":
-        low = {1: 1, 2: 10, 3: 100}
-        high = {1: 9, 2: 99, 3: 254}
+        low = {1: 1, 2: 10, 3: 100} if not wider else {1: 1, 2: 1, 3: 1}
+        high = {1: 9, 2: 99, 3: 254} if not wider else {1: 254, 2: 254, 3: 254}
         return ".".join(str(low[len(p)] + draw.below(high[len(p)] - low[len(p)] + 1)) for p in value.split("."))
     if kind == "iban":
         return value[:2] + _recast(value[2:], draw)
@@ -145,7 +153,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "phone" and value[0] == "+":
         code = re.match(r"\+\d{1,3}", value)[0] if re.match(r"\+\d{1,3}\D", value) else value[:2]
         made = code + made[len(code):]
-    if kind == "card" and _luhn(re.sub(r"\D", "", value)) == 0:
+    if valid_card:
         rest = made[:-1]
         made = next(rest + str(d) for d in range(10) if _luhn(re.sub(r"\D", "", rest + str(d))) == 0)
     return made

@@ -1,6 +1,7 @@
 """Archives, token files, vector search, page texts and surrogates, on small made-up rows with odd ones among them."""
 
 import hashlib
+import itertools
 import os
 import zlib
 
@@ -188,3 +189,13 @@ def test_ordered_shards_keep_the_order_of_keys(spark):
     rows = spark.range(5000).select((F.col("id") * 3).alias("id"))
     shards = [r.shard for r in storage.ordered_shards(rows.repartition(5), "id", F.lit(1), 500).orderBy("id").collect()]
     assert shards == sorted(shards) and 8 <= len(set(shards)) <= 11
+
+
+def test_surrogates_end_where_a_corpus_holds_every_value_of_a_format(spark):
+    """All addresses of four digits from 1 to 9, made up for the test, leave none of that format for surrogates."""
+    every = [".".join(d) for d in itertools.product("123456789", repeat=4)]
+    docs = spark.createDataFrame([(1, " and ".join(every)), (2, "at 1.2.3.4")], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal(docs, b"key").collect()}
+    made = got[1].text.split(" and ")
+    assert got[1].replaced == len(every) == len(set(made)) and not set(made) & set(every)
+    assert got[2].text == f"at {made[every.index('1.2.3.4')]}"
