@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -49,35 +50,58 @@ def joined(pieces: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.nda
     return pieces[place]
 
 
+# How byte-level tokenizers write the 256 bytes as characters: printable ones as they are, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: b if b in _PRINTABLE else 256 + n for n, b in enumerate(sorted(range(256), key=lambda b: (b in _PRINTABLE, b)))}
+
+PROBE = "It's 3.5% of co-op #7, (Été) naïve_x... über-Größe; 東京 ok?! fin.  a\tb,c d'accord Ünit. été, end"
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once, and remembers the first KNOWN_WORDS of them.
 
     For tokenizers that ignore case, give white space no ids, never join text across it,
-    cut between a letter or digit and a full stop or comma, and leave words of a-z as they are before
-    their model sees them. A word is then encoded without the stop after it, and one of a-z by the model alone.
+    cut between a letter or digit and a full stop or comma, and pass words of lower-case letters to their model as
+    they are, byte by byte. A word is then encoded without the stop after it, and one of letters by the model alone. Other
+    tokenizers are refused, as their ids for PROBE differ.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        whole = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
+        if self.encode([PROBE], END_ID)[0].tolist() != [*whole, END_ID]:
+            raise ValueError(f"{path} does not encode texts word by word")
 
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, four bytes each: far smaller than lists of numbers."""
-        stems = [w[:-1] if w[-1:] in STOPS and w[-2:-1].isalnum() else w for w in words]
-        new = dict.fromkeys([*STOPS, *stems])
-        new = [w for w in new if w not in self.known]
+    def _new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of words that aren't known."""
         packed = lambda ids: array("i", ids).tobytes()
-        found = {w: packed([t.id for t in self.tokenizer.model.tokenize(w.decode())]) for w in new if w.isalpha()}
-        other = [w for w in new if not w.isalpha()]
+        made, other, model = {}, [], self.tokenizer.model
+        for word in words:
+            if word.isalpha():
+                made[word] = packed([t.id for t in model.tokenize(word.decode())])
+            elif (text := word.decode()).isalpha() and text.islower() and is_normalized("NFC", text):
+                made[word] = packed([t.id for t in model.tokenize(word.decode("latin-1").translate(BYTE_CHARS))])
+            else:
+                other.append(word)
         for k in range(0, len(other), 10_000):
             part = other[k : k + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            found |= zip(part, (packed(e.ids) for e in encoded))
-        ids = {s: found[s] if s in found else self.known[s] for s in (*STOPS, *stems)}
-        whole = [ids[s] if len(s) == len(w) else ids[s] + ids[w[-1:]] for s, w in zip(stems, words)]
-        self.known |= islice(found.items(), KNOWN_WORDS - len(self.known))
-        return whole
+            made |= zip(part, (packed(e.ids) for e in encoded))
+        return made
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, four bytes each: far smaller than lists of numbers."""
+        found = list(map(self.known.get, words))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        stems = [w[:-1] if w[-1:] in STOPS and w[-2:-1].isalnum() else w for w in (words[k] for k in missing)]
+        made = self._new([w for w in dict.fromkeys([*STOPS, *stems]) if w not in self.known])
+        self.known |= islice(made.items(), max(0, KNOWN_WORDS - len(self.known)))
+        for k, stem in zip(missing, stems):
+            ids = made.get(stem) or self.known.get(stem, b"")
+            found[k] = ids if len(stem) == len(words[k]) else ids + (made.get(words[k][-1:]) or self.known[words[k][-1:]])
+        return found
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and the number of ids of each."""
