@@ -210,8 +210,8 @@ def explain_conversion_alerts(alerts: DataFrame, daily: DataFrame) -> DataFrame:
     )
     base = conv.join(day, "AlertDate", "left")
     has = F.coalesce(F.col("_has_row"), F.lit(False))
-    (c1, s1, _), (c2, s2, _), (c3, s3, _), (c4, s4, _) = config.CONVERSION_PRIORS
-    code, score, _ = config.INSUFFICIENT_DATA
+    (c1, s1), (c2, s2), (c3, s3), (c4, s4) = config.CONVERSION_PRIORS
+    code, score = config.INSUFFICIENT_DATA
     cands = [
         (_candidate(c1, 1, s1, F.col("ConversionRate"), F.col("ConversionRate_7d_avg")), has),
         (_candidate(c2, 2, s2), has),
@@ -278,27 +278,17 @@ def explain_refund_alerts(alerts: DataFrame, returns: DataFrame, k: int = config
 def explain_inventory_alerts(alerts: DataFrame) -> DataFrame:
     """The three fixed prior causes of every stock-inconsistency alert."""
     inv = alerts_of(alerts, "InventoryInconsistency")
-    cands = [(_candidate(code, i + 1, score), None) for i, (code, score, _) in enumerate(config.INVENTORY_PRIORS)]
+    cands = [(_candidate(code, i + 1, score), None) for i, (code, score) in enumerate(config.INVENTORY_PRIORS)]
     return rank_candidates(_explode_candidates(inv, cands))
 
 
 def explain_other_alerts(alerts: DataFrame, routed: tuple[str, ...]) -> DataFrame:
     """One catch-all cause for alerts of any KPI without its own explainer."""
     other = alerts.where(~F.col("KPI").isin(*routed)).select(F.col("Date").alias("AlertDate"), "KPI", "Severity")
-    code, score, _ = config.MULTI_KPI_CAUSE
+    code, score = config.MULTI_KPI_CAUSE
     return rank_candidates(_explode_candidates(other, [(_candidate(code, 1, score), None)]))
 
 
-CAUSE_TEXT = {
-    **config.PROFIT_CAUSES,
-    **{code: text for code, _, text in config.CONVERSION_PRIORS},
-    config.INSUFFICIENT_DATA[0]: config.INSUFFICIENT_DATA[2],
-    **config.REFUND_CAUSES,
-    **{code: text for code, _, text in config.INVENTORY_PRIORS},
-    config.MULTI_KPI_CAUSE[0]: config.MULTI_KPI_CAUSE[2],
-}
-
-
 def _pounds(c: Column) -> Column:
     return F.concat(F.lit("£"), F.format_number(c, 0))
 
@@ -306,12 +296,9 @@ def _pounds(c: Column) -> Column:
 def describe_causes(causes: DataFrame) -> DataFrame:
     """Add readable ``Cause`` and ``Evidence`` messages built from the typed evidence."""
     code = F.col("CauseCode")
-    lookup = F.create_map(*[F.lit(x) for kv in CAUSE_TEXT.items() for x in kv])
-    cause = (
-        F.when(code == "return_reason", F.concat(F.lit("Customers gave as reason: "), F.col("EvidenceText")))
-        .when(code == "sku_concentration", F.concat(F.lit("Most of the refunded money went to item "), F.col("EvidenceText")))
-        .otherwise(F.try_element_at(lookup, code))
-    )
+    measured = code.isin(*config.MEASURED_CAUSES)
+    kind = F.when(measured, "Measured: ").when(code == config.INSUFFICIENT_DATA[0], "Not judged: ").otherwise("Standing assumption: ")
+    cause = F.concat(kind, code)
     evidence = (
         F.when(
             code == "refund_lift",
@@ -336,12 +323,11 @@ def describe_causes(causes: DataFrame) -> DataFrame:
         .when(
             code == "return_reason",
             F.concat(
-                F.format_number(F.col("Score") * 100, 0), F.lit("% share of the 4-day claims; n = "),
+                F.col("EvidenceText"), F.lit(": "), F.format_number(F.col("Score") * 100, 0), F.lit("% of the 4-day claims; n = "),
                 F.col("EvidenceCount").cast("string"),
             ),
         )
-        .when(code == "sku_concentration", F.concat(_pounds(F.col("EvidenceNumber")), F.lit(" paid back within 4 days")))
-        .when(code == "multi_kpi", F.lit("The day is easy to isolate from all others"))
+        .when(code == "sku_concentration", F.concat(F.col("EvidenceText"), F.lit(": "), _pounds(F.col("EvidenceNumber")), F.lit(" in 4 days")))
         .otherwise(F.lit(""))
     )
     return causes.select(

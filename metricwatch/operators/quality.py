@@ -82,6 +82,13 @@ def assert_unique(check: DataFrame, what: str) -> None:
         raise KeyCheckError(f"{what}: repeated keys, e.g. {[r[0] for r in bad]}")
 
 
+def checked(check: DataFrame, what: str, strict: bool) -> DataFrame:
+    """The check's rows; if ``strict``, any row fails the run."""
+    if strict:
+        assert_unique(check, what)
+    return check
+
+
 def orphan_refund_days(returns: DataFrame, sales: DataFrame) -> DataFrame:
     """Days with refund claims but no clean sales line; their refunds never reach the daily KPIs."""
     refunds = returns.groupBy("Date").agg(

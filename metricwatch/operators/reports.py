@@ -7,6 +7,8 @@ the one report over sales lines aggregates per SKU before ranking.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,9 +91,12 @@ def report_recent_inventory_kpis(inventory_daily: DataFrame, n: int = config.REC
     return inventory_daily.orderBy(F.col("Date").desc()).limit(n)
 
 
-def report_kpi_stats(daily: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of every numeric KPI."""
-    cols = [c for c in DAILY_KPI_COLUMNS if c != "Date"]
+def report_kpi_stats(daily: DataFrame, columns: Sequence[str] | None = None, digits: int | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of the chosen KPIs, by default all numeric ones.
+
+    With ``digits``, the figures are rounded for display.
+    """
+    cols = list(columns or (c for c in DAILY_KPI_COLUMNS if c != "Date"))
     long = daily.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], cols, "Column", "Value"
     )
@@ -104,17 +109,10 @@ def report_kpi_stats(daily: DataFrame) -> DataFrame:
         F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
         F.max(v).alias("Max"),
     )
-    return stats.select(
-        "Column",
-        "Count",
-        "Mean",
-        "Std",
-        "Min",
-        F.get(F.col("_q"), 0).alias("P25"),
-        F.get(F.col("_q"), 1).alias("P50"),
-        F.get(F.col("_q"), 2).alias("P75"),
-        "Max",
-    )
+    figures = {c: F.col(c) for c in ("Mean", "Std", "Min")}
+    figures |= {c: F.get(F.col("_q"), k) for k, c in enumerate(("P25", "P50", "P75"))} | {"Max": F.col("Max")}
+    shown = (lambda c: c) if digits is None else (lambda c: round_away(c, digits))
+    return stats.select("Column", "Count", *(shown(c).alias(name) for name, c in figures.items()))
 
 
 TREND_SERIES = (

@@ -34,7 +34,8 @@ def seeded_sample(df: DataFrame, n: int, seed: int, rows_hint: int | None = None
     ranked = df.withColumn("_priority", priority)
     bound = min(1.0, (n + 6.0 * (n**0.5) + 10.0) / max(total, 1))
     while True:
-        candidates = materialize(ranked.where(F.col("_priority") < bound))
+        # A hash can round up to exactly 1, so the last bound lets everything through.
+        candidates = materialize(ranked.where(F.col("_priority") < bound) if bound < 1.0 else ranked)
         if bound >= 1.0 or candidates.count() >= n:
             break
         bound = min(1.0, bound * 2)

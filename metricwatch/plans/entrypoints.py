@@ -81,14 +81,17 @@ def sales_junk_rows(spark: SparkSession, base: str) -> DataFrame:
     return CL.sales_junk_rows(read_raw(spark, base, "invoice_lines"))
 
 
-def product_key_check(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned codes on more than one product row (each would multiply sales lines in the cost join)."""
-    return Q.product_key_check(clean_products(spark, base))
+def product_key_check(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Cleaned codes on more than one product row (each would multiply sales lines in the cost join).
+
+    With ``strict``, any such code stops the run.
+    """
+    return Q.checked(Q.product_key_check(clean_products(spark, base)), "products", strict)
 
 
-def session_date_check(spark: SparkSession, base: str) -> DataFrame:
-    """Traffic dates on more than one row (each would multiply daily KPI rows)."""
-    return Q.session_date_check(read_raw(spark, base, "web_sessions"))
+def session_date_check(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Traffic dates on more than one row (each would multiply daily KPI rows); with ``strict``, any stops the run."""
+    return Q.checked(Q.session_date_check(read_raw(spark, base, "web_sessions")), "web sessions", strict)
 
 
 def dq_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -442,9 +445,12 @@ def report_top_causes(spark: SparkSession, base: str) -> DataFrame:
 # Whole jobs that write their stages
 
 
-def clean_all(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the five clean tables and four quality tables; returns rows in and out."""
-    return jobs.clean_all(spark, base, out or work_dir(spark, "clean_all"))
+def clean_all(spark: SparkSession, base: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the five clean tables and four quality tables; returns rows in and out.
+
+    With ``strict``, repeated product codes or traffic dates stop the run.
+    """
+    return jobs.clean_all(spark, base, out or work_dir(spark, "clean_all"), strict)
 
 
 def kpi_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -452,9 +458,9 @@ def kpi_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataF
     return jobs.kpi_refresh(spark, base, out or work_dir(spark, "kpi_refresh"))
 
 
-def full_refresh_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def full_refresh_run(spark: SparkSession, base: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Run cleaning, KPIs, detection and cause ranking, writing every stage; returns rows written."""
-    return jobs.full_refresh_run(spark, base, out or work_dir(spark, "full_refresh_run"))
+    return jobs.full_refresh_run(spark, base, out or work_dir(spark, "full_refresh_run"), strict)
 
 
 def export_dashboard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -62,14 +62,17 @@ def read_clean(spark: SparkSession, out: str) -> CleanTables:
     return CleanTables(**{k: spark.read.parquet(os.path.join(out, v)) for k, v in CLEAN_NAMES.items()})
 
 
-def run_clean(spark: SparkSession, raw: RawInputs, out: str) -> tuple[list[tuple[str, int, int]], dict[str, int]]:
+def run_clean(spark: SparkSession, raw: RawInputs, out: str, strict: bool = False) -> tuple[list[tuple[str, int, int]], dict[str, int]]:
     """Write the five clean tables and the four quality tables.
 
     Returns (source, rows in, rows out) per input, and the rows of every
     written table. Raw row counts are observed during the same pass that
     writes the clean table, and the dropped junk rows are written to their own
-    table for inspection.
+    table for inspection. With ``strict``, product codes or traffic dates on several rows stop the run before anything
+    is written, since each would multiply rows in later joins.
     """
+    Q.checked(Q.product_key_check(CL.clean_products(raw.products)), "products", strict)
+    Q.checked(Q.session_date_check(raw.sessions), "web sessions", strict)
     sizes: list[tuple[str, int, int]] = []
     written: dict[str, int] = {}
     cleaners = {
@@ -175,9 +178,9 @@ def _counts(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
-def clean_all(spark: SparkSession, raw_base: str, out: str) -> DataFrame:
+def clean_all(spark: SparkSession, raw_base: str, out: str, strict: bool = False) -> DataFrame:
     """Whole cleaning job; returns rows in and out per raw input."""
-    sizes, _ = run_clean(spark, read_raw_inputs(spark, raw_base), out)
+    sizes, _ = run_clean(spark, read_raw_inputs(spark, raw_base), out, strict)
     return _counts(spark, sizes, "Source string, RowsIn bigint, RowsOut bigint")
 
 
@@ -188,14 +191,14 @@ def kpi_refresh(spark: SparkSession, raw_base: str, out: str) -> DataFrame:
     return _counts(spark, list(written.items()), "Output string, Rows bigint")
 
 
-def full_refresh_run(spark: SparkSession, raw_base: str, out: str) -> DataFrame:
+def full_refresh_run(spark: SparkSession, raw_base: str, out: str, strict: bool = False) -> DataFrame:
     """Cleaning, KPIs, detection and cause ranking in order, every stage written.
 
     Stops at the first failing stage (the exception propagates). Outputs are
     overwritten, so a rerun on the same input gives the same tables.
     """
     export = os.path.join(out, "exports")
-    _, clean_rows = run_clean(spark, read_raw_inputs(spark, raw_base), out)
+    _, clean_rows = run_clean(spark, read_raw_inputs(spark, raw_base), out, strict)
     kpi_rows = run_kpis(spark, read_clean(spark, out), out, export=export)
     alert_rows = run_detect(spark, out, export=export)
     cause_rows = run_explain(spark, out, export=export)

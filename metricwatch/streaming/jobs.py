@@ -28,7 +28,7 @@ from metricwatch.operators import kpis as K
 from metricwatch.schemas import INVENTORY_KPI_COLUMNS, RAW_SCHEMAS, SALES_DAY_COLUMNS
 from metricwatch.session import work_dir
 from metricwatch.sources import read_raw, stream_raw
-from metricwatch.streaming.state import read_days, touched_months, upsert_days, write_batch
+from metricwatch.streaming.state import read_days, read_stored, touched_months, upsert_days, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -62,11 +62,14 @@ def start_clean_sales(source: DataFrame, out: str, trigger: dict | None = None)
 
 
 def read_clean_sales(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "clean_sales")).select(*CL.SALES_COLUMNS)
+    stored = read_stored(spark, os.path.join(out, "clean_sales"))
+    return (CL.clean_sales(_empty(spark, "invoice_lines")) if stored is None else stored).select(*CL.SALES_COLUMNS)
 
 
 def dropped_junk_rows(spark: SparkSession, out: str) -> int:
-    return spark.read.parquet(os.path.join(out, "junk")).count()
+    """Lines that cleaning dropped so far."""
+    stored = read_stored(spark, os.path.join(out, "junk"))
+    return 0 if stored is None else stored.count()
 
 
 # Sales-side daily KPIs
@@ -198,9 +201,24 @@ def start_inventory_kpis(source: DataFrame, out: str, trigger: dict | None = Non
     )
 
 
-def _day_table(spark: SparkSession, out: str, name: str, columns) -> DataFrame:
-    df = read_days(spark, os.path.join(out, name))
-    return df.select(*columns) if df is not None else None
+def _no_days(spark: SparkSession, name: str) -> DataFrame:
+    """A day table as it is before any input has arrived."""
+    if name == "refund_days":
+        return K.daily_refunds(CL.clean_returns(_empty(spark, "return_lines")))
+    if name == "inventory_days":
+        return K.inventory_daily_kpis(CL.clean_inventory(_empty(spark, "stock_snapshots")))
+    products = CL.clean_products(_empty(spark, "products"))
+    return K.daily_sales_side(K.enrich_sales(CL.clean_sales(_empty(spark, "invoice_lines")), products))
+
+
+DAY_COLUMNS = {
+    "sales_days": SALES_DAY_COLUMNS, "refund_days": ("Date", "RefundAmount", "Claims"), "inventory_days": INVENTORY_KPI_COLUMNS,
+}
+
+
+def _day_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    stored = read_days(spark, os.path.join(out, name))
+    return (_no_days(spark, name) if stored is None else stored).select(*DAY_COLUMNS[name])
 
 
 # Alerts
@@ -213,24 +231,13 @@ def refresh_alerts(spark: SparkSession, out: str) -> None:
     series cheaply; an alert changed by late data is replaced and one that no
     longer fires disappears.
     """
-    sales = _day_table(spark, out, "sales_days", SALES_DAY_COLUMNS)
-    if sales is None:
-        sales = sales_days(
-            *[p.limit(0) for p in sales_partials(K.enrich_sales(CL.clean_sales(_empty(spark, "invoice_lines")),
-                                                                  CL.clean_products(_empty(spark, "products"))))]
-        )
-    refunds = _day_table(spark, out, "refund_days", ("Date", "RefundAmount", "Claims"))
-    if refunds is None:
-        refunds = spark.createDataFrame([], "Date date, RefundAmount double, Claims bigint")
+    sales, refunds, inventory = (_day_table(spark, out, name) for name in DAY_COLUMNS)
     raw_sessions = read_days(spark, os.path.join(out, "session_rows"))
     raw_sessions = (
         raw_sessions.select(*RAW_SCHEMAS["web_sessions"].fieldNames())
         if raw_sessions is not None
         else _empty(spark, "web_sessions")
     )
-    inventory = _day_table(spark, out, "inventory_days", INVENTORY_KPI_COLUMNS)
-    if inventory is None:
-        inventory = K.inventory_daily_kpis(CL.clean_inventory(_empty(spark, "stock_snapshots")))
     daily = K.finish_daily_kpis(sales, refunds, CL.clean_sessions(raw_sessions))
     alerts = D.combine_alerts(D.rule_alerts(daily, inventory), value_tiebreak=True)
     alerts.write.mode("overwrite").parquet(os.path.join(out, "alerts"))
@@ -301,7 +308,7 @@ def stream_daily_sales_kpis(
     products = CL.clean_products(read_raw(spark, products_base or landing, "products"))
     source = _source(spark, landing, "invoice_lines", file_glob, max_files)
     _await([start_daily_sales_kpis(source, products, out, AVAILABLE_NOW)])
-    return _day_table(spark, out, "sales_days", SALES_DAY_COLUMNS)
+    return _day_table(spark, out, "sales_days")
 
 
 def stream_daily_refunds(
@@ -310,7 +317,7 @@ def stream_daily_refunds(
     """Refunds and claims per booking day kept up to date from streaming refund claims."""
     out = out or work_dir(spark, "stream_daily_refunds")
     _await([start_daily_refunds(_source(spark, landing, "return_lines", file_glob, max_files), out, AVAILABLE_NOW)])
-    return _day_table(spark, out, "refund_days", ("Date", "RefundAmount", "Claims"))
+    return _day_table(spark, out, "refund_days")
 
 
 def stream_inventory_kpis(
@@ -319,7 +326,7 @@ def stream_inventory_kpis(
     """Inventory daily KPIs kept up to date from streaming stock snapshots."""
     out = out or work_dir(spark, "stream_inventory_kpis")
     _await([start_inventory_kpis(_source(spark, landing, "stock_snapshots", file_glob, max_files), out, AVAILABLE_NOW)])
-    return _day_table(spark, out, "inventory_days", INVENTORY_KPI_COLUMNS)
+    return _day_table(spark, out, "inventory_days")
 
 
 def stream_drift_alerts(

@@ -57,16 +57,23 @@ def touched_months(df: DataFrame) -> list[str]:
     return [r[0] for r in df.select(month_of(F.col("Date"))).distinct().collect()]
 
 
-def read_days(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame | None:
-    """Rows of a month-partitioned state table, pruned to ``months`` when given."""
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None before anything is stored."""
     if path.startswith(("/", "file:")) and not os.path.exists(path.removeprefix("file:")):
         return None
     try:
-        df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return None  # nothing is stored yet
+        return None
+
+
+def read_days(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame | None:
+    """Rows of a month-partitioned state table, pruned to ``months`` when given."""
+    df = read_stored(spark, path)
+    if df is None:
+        return None
     if "Month" in df.columns:
         df = df.withColumn("Month", F.col("Month").cast("string"))
         if months is not None:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from metricwatch.operators import kpis as K
 from metricwatch.plans import entrypoints as E
 from metricwatch.plans import jobs
+from metricwatch.schemas import RAW_SCHEMAS
 from metricwatch.streaming import jobs as S
 from tests.compare import diff
 
@@ -104,3 +105,17 @@ def test_dashboard_exports_read_back_exactly(spark, data_dir, scratch):
         back = read_csv_export(spark, os.path.join(out, name), stage.schema)
         assert counts[name] == stage.count()
         assert not diff(back.toPandas(), stage.toPandas())
+
+
+def test_streams_without_input_give_empty_tables(spark, scratch):
+    spark.createDataFrame([], RAW_SCHEMAS["products"]).write.parquet(f"{scratch}/in/products.parquet")
+    os.makedirs(f"{scratch}/new")
+    made = {
+        "sales": S.stream_daily_sales_kpis(spark, f"{scratch}/new", f"{scratch}/a", products_base=f"{scratch}/in"),
+        "refunds": S.stream_daily_refunds(spark, f"{scratch}/new", f"{scratch}/b"),
+        "stock": S.stream_inventory_kpis(spark, f"{scratch}/new", f"{scratch}/c"),
+        "clean": S.stream_clean_sales(spark, f"{scratch}/new", f"{scratch}/d"),
+    }
+    assert {name: df.count() for name, df in made.items()} == dict.fromkeys(made, 0)
+    assert made["sales"].columns[0] == "Date" and "InconsistencyRatePct" in made["stock"].columns
+    assert S.dropped_junk_rows(spark, f"{scratch}/d") == 0
