@@ -19,5 +19,6 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words, without building the array."""
-    marks = F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{SPACE}]+", "x")
-    return F.length(F.regexp_replace(marks, f"[{SPACE}]+", "")).cast("long")
+    # Without white space at the end, each run of it leads to a word, so no run is scanned twice.
+    text = F.rtrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return F.length(F.regexp_replace(text, f"[{SPACE}]*[^{SPACE}]+", "x")).cast("long")

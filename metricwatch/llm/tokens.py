@@ -107,7 +107,8 @@ class WordEncoder:
         """The ids of all texts, each closed by ``end_id``, and the number of ids of each."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
         found = words.flatten().dictionary_encode()
-        pieces = [*self._ids(found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()), np.int32(end_id).tobytes()]
+        distinct = found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        pieces = [*self._ids(distinct), np.int32(end_id).tobytes()]
         length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         flat = np.frombuffer(b"".join(pieces), np.int32)
         ends = words.offsets.to_numpy()[1:]
