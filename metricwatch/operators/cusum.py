@@ -18,26 +18,34 @@ DAILY_SERIES = {"Profit": "Profit", "ConversionRate": "ConversionRate", "RefundR
 INVENTORY_SERIES = {"InventoryInconsistency": "InconsistencyRatePct"}
 
 
-def shifts(values: list[float], min_history: int, slack: float, limit: float) -> list[tuple[int, str, float]]:
-    """Where an ordered series has drifted: (position, direction, sum) of each alert.
+START = (0, 0.0, 0.0, 0.0, 0.0)  # values in the history, their mean and squared deviations, and both sums
+
+
+def advance(state: tuple, x: float, min_history: int, slack: float, limit: float) -> tuple[tuple, tuple[str, float] | None]:
+    """The state after the next value, and the (direction, sum) of the alert it raises, if any.
 
     Each value is scored against all values since the last alert. An alert clears that history and both sums, and
     the value that raised it doesn't join the new history.
     """
-    found = []
-    n, mean, squares, up, down = 0, 0.0, 0.0, 0.0, 0.0
+    n, mean, squares, up, down = state
+    if n >= min_history and squares > 0:
+        z = (x - mean) / math.sqrt(squares / (n - 1))
+        up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
+        if max(up, down) > limit:
+            return START, ("Spike", up) if up > limit else ("Drop", down)
+    n += 1
+    step = x - mean
+    mean += step / n
+    return (n, mean, squares + step * (x - mean), up, down), None
+
+
+def shifts(values: list[float], min_history: int, slack: float, limit: float) -> list[tuple[int, str, float]]:
+    """Where an ordered series has drifted: (position, direction, sum) of each alert."""
+    found, state = [], START
     for k, x in enumerate(values):
-        if n >= min_history and squares > 0:
-            z = (x - mean) / math.sqrt(squares / (n - 1))
-            up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
-            if max(up, down) > limit:
-                found.append((k, "Spike", up) if up > limit else (k, "Drop", down))
-                n, mean, squares, up, down = 0, 0.0, 0.0, 0.0, 0.0
-                continue
-        n += 1
-        step = x - mean
-        mean += step / n
-        squares += step * (x - mean)
+        state, alert = advance(state, x, min_history, slack, limit)
+        if alert:
+            found.append((k, *alert))
     return found
 
 
@@ -60,11 +68,16 @@ def cusum_alerts(
     return known.groupBy("KPI").applyInPandas(fold, "Date date, KPI string, Value double, Direction string, Score double")
 
 
-def cusum_drift_alerts(daily: DataFrame, inventory_daily: DataFrame) -> DataFrame:
-    """Lasting shifts of profit, conversion, refund rate and stock consistency."""
+def kpi_series(daily: DataFrame, inventory_daily: DataFrame) -> DataFrame:
+    """Profit, conversion, refund rate and stock consistency as one long table for :func:`cusum_alerts`."""
     pick = lambda table, kpi, column, place: table.select(
         F.lit(kpi).alias("KPI"), "Date", F.col(column).cast("double").alias("Value"), place.cast("double").alias("Place")
     )
     parts = [pick(daily, kpi, c, F.col("Sessions")) for kpi, c in DAILY_SERIES.items()]
     parts += [pick(inventory_daily, kpi, c, F.lit(0)) for kpi, c in INVENTORY_SERIES.items()]
-    return cusum_alerts(reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cusum_drift_alerts(daily: DataFrame, inventory_daily: DataFrame) -> DataFrame:
+    """Lasting shifts of profit, conversion, refund rate and stock consistency."""
+    return cusum_alerts(kpi_series(daily, inventory_daily))

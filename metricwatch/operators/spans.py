@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import config
-from metricwatch.functions import units_sum
+from metricwatch.functions import money_sum, units_sum
 from metricwatch.functions.numeric import MONEY_SCALE
 from metricwatch.operators.causes import alert_days
 
@@ -61,6 +61,47 @@ def profit_alert_contributions(alerts: DataFrame, enriched: DataFrame) -> DataFr
     )
 
 
+def profit_change_bridge(alerts: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Why daily profit changed before each profit alert: volume, mix, price, cost, range and returns.
+
+    The 8 days up to the alert are compared with the 14 days before, per day. For codes sold in both spans, volume is
+    what selling more or fewer units overall would have brought, mix what the shift between codes did, and price
+    and cost what each unit brought and cost more. Range is the profit of codes sold in one span only. The six effects add up
+    to the change. Lines are summed once per day and code, so overlapping spans repeat those sums only.
+    """
+    days = alert_days(_alerts(alerts), config.BASELINE_FROM, 0)
+    sold, back = F.col("Quantity") > 0, F.col("Quantity") < 0
+    revenue, cost = F.col("LineRevenue"), F.col("LineCost")
+    wanted = enriched.join(F.broadcast(days.select("Day").distinct()), F.col("Date") == F.col("Day"), "left_semi")
+    daily = wanted.groupBy("Date", "StockCode").agg(
+        F.sum(F.when(sold, F.col("Quantity"))).alias("_q"),
+        money_sum(F.when(sold, revenue)).alias("_r"), money_sum(F.when(sold, cost)).alias("_c"),
+        (money_sum(F.when(back, revenue)) - money_sum(F.when(back, cost))).alias("_b"),
+    )
+    recent = F.col("Back") <= config.RECENT_DAYS
+    n_recent, n_baseline = config.RECENT_DAYS + 1, config.BASELINE_FROM - config.RECENT_DAYS
+    rate = lambda c, inside, n: F.coalesce(F.sum(F.when(inside, F.col(c))), F.lit(0)) / n
+    codes = daily.join(days, F.col("Date") == F.col("Day")).groupBy("AlertDate", "StockCode").agg(
+        *(rate(f"_{c}", recent, n_recent).alias(f"{c}1") for c in "qrcb"),
+        *(rate(f"_{c}", ~recent, n_baseline).alias(f"{c}0") for c in "qrcb"),
+    )
+    q1, r1, c1, b1, q0, r0, c0, b0 = (F.col(c + n) for n in "10" for c in "qrcb")
+    both = (q1 > 0) & (q0 > 0)
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0.0))
+    shared = lambda x: total(F.when(both, x))
+    sums = codes.groupBy("AlertDate").agg(
+        (total(r1 - c1 + b1) - total(r0 - c0 + b0)).alias("Change"),
+        F.coalesce(F.sum(F.when(both, q1)) / F.sum(F.when(both, q0)), F.lit(1.0)).alias("_growth"),
+        shared(r0 - c0).alias("_before"), shared(q1 * (r0 - c0) / q0).alias("_same_margin"),
+        shared(r1 - q1 * r0 / q0).alias("Price"), shared(q1 * c0 / q0 - c1).alias("Cost"),
+        total(F.when(~both, r1 - c1 - (r0 - c0))).alias("Range"), total(b1 - b0).alias("Returns"),
+    )
+    return sums.select(
+        "AlertDate", "Change", ((F.col("_growth") - 1) * F.col("_before")).alias("Volume"),
+        (F.col("_same_margin") - F.col("_growth") * F.col("_before")).alias("Mix"), "Price", "Cost", "Range", "Returns",
+    )
+
+
 def conversion_price_changes(alerts: DataFrame, sales: DataFrame) -> DataFrame:
     """Every code's median price on the day of a conversion alert and in the week before.
 

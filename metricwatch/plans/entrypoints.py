@@ -20,8 +20,11 @@ from metricwatch.operators import kpis as K
 from metricwatch.operators import quality as Q
 from metricwatch.operators import reports as R
 from metricwatch.operators import spans as SP
+from metricwatch.operators.backtest import alert_backtest as _alert_backtest
 from metricwatch.operators.cusum import cusum_drift_alerts as _cusum_drift_alerts
+from metricwatch.operators.cusum import kpi_series
 from metricwatch.operators.forest_history import multi_kpi_anomalies_as_of as _anomalies_as_of
+from metricwatch.operators.purchases import returned_purchases as _returned_purchases
 from metricwatch.operators.sampling import sales_sample as _sales_sample
 from metricwatch.operators.stock import stock_reconciliation as _stock_reconciliation
 from metricwatch.plans import jobs
@@ -252,6 +255,11 @@ def cusum_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
     return _cusum_drift_alerts(_daily(spark, base), _inventory_daily(spark, base))
 
 
+def alert_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How many planted shifts of each KPI the z-score rules and the cumulative sums catch, and how soon."""
+    return _alert_backtest(kpi_series(_daily(spark, base), _inventory_daily(spark, base)))
+
+
 def country_multi_kpi_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Isolation-forest anomalies per country's daily sales KPIs."""
     return FO.country_multi_kpi_anomalies(materialize(country_daily_kpis(spark, base)))
@@ -352,6 +360,16 @@ def profit_alert_contributions(spark: SparkSession, base: str) -> DataFrame:
     return SP.profit_alert_contributions(materialize(profit_drift_alerts(spark, base)), _enriched(spark, base))
 
 
+def profit_change_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """The change behind each profit alert as volume, mix, price, cost, range and returns."""
+    return SP.profit_change_bridge(materialize(profit_drift_alerts(spark, base)), _enriched(spark, base))
+
+
+def returned_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """The purchases that returned units came from, and how long they were kept."""
+    return _returned_purchases(clean_sales(spark, base))
+
+
 def conversion_price_changes(spark: SparkSession, base: str) -> DataFrame:
     """Median prices on the day of each conversion alert against the week before."""
     return SP.conversion_price_changes(materialize(conversion_drift_alerts(spark, base)), clean_sales(spark, base))
