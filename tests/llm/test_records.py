@@ -1,5 +1,7 @@
 """Archives, token files, vector search, page texts and surrogates, on small made-up rows with odd ones among them."""
 
+import random
+import time
 import hashlib
 import itertools
 import os
@@ -119,8 +121,7 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
 
 
 def _main(html):
-    """The blocks that stand inside an article."""
-    return [text for text, _, _, mark in extraction.page_blocks(html) if mark == 1]
+    return extraction.main_blocks(html, extraction.learn())
 
 
 @pytest.mark.parametrize("names", ["content-sidebar-wrap", "layout has-sidebar", "has-comments", "nav-open site"])
@@ -137,6 +138,59 @@ def test_a_head_may_lack_its_end_tag(start):
     assert _main(f"<html><head><title>No</title><meta name=a>{start}<p>Yes") == ["Yes"]
 
 
+def test_an_article_keeps_links_and_parts_with_odd_names():
+    """The page is made up."""
+    page = """<nav><a>No</a></nav><article><h1>Yes</h1><p><a>Yes, a paragraph that is one link</a><ul><li><a>Yes, a source</a><li><a>Yes</a></ul>
+    <p id=search>Yes<div class="share-price">Yes, up 5%</div><figure class=widget><figcaption>Yes</figcaption></figure>
+    <div class="share-buttons"><a>No</a></div><div class="ad-slot-2">No</div><p>Yes</article><footer><p>No<p>""" + "No " * 30
+    got = _main(page)
+    assert len(got) == 8 and all(text.startswith("Yes") for text in got)
+
+
+def test_pages_without_an_article_are_judged_by_their_text():
+    """The pages are made up. Here the markup says nothing, and long text in a box with a doubtful name is kept."""
+    long = "Yes " * 40
+    assert len(_main(f"<h1>Yes</h1><p>{long}<p>Yes.<p>{long}<p>Yes.<p>{long}<div><a>No</a> <a>No</a></div>")) == 6
+    assert _main("<h1>Closed</h1><p>The office is closed on Monday.") == ["Closed", "The office is closed on Monday."]
+    assert len(_main(f"<p>{long}<div class=widget>{long * 2}</div><div class=widget>No</div>")) == 2
+
+
+def test_blocks_of_unseen_pages_are_told_apart():
+    """Accuracy on made-up pages that the tree has not learnt from: + is main text, - is not."""
+    rnd, right, total = random.Random(3), 0, 0
+    text = lambda sign, low, high: f"{sign} " * rnd.randint(low, high)
+    for k in range(300):
+        links = "".join(f"<li><a>{text('-', 1, 4)}</a>" for _ in range(rnd.randint(2, 8)))
+        body = f"<h1>{text('+', 2, 12)}</h1>" + "".join(f"<p>{text('+', 3, 150)}" for _ in range(rnd.randint(2, 9)))
+        if k % 3:
+            tag = rnd.choice(["article", "main"])
+            aside = f"<div class={rnd.choice(['ad', 'sidebar', 'promo'])}>{text('-', 2, 20)}</div>"
+            body = f"<{tag}>{body}{aside}<p>{text('+', 1, 60)}</{tag}><div>{text('-', 1, 30)}</div>"
+        page = f"<ul>{links}</ul>{body}<footer>{text('-', 3, 80)}</footer>"
+        blocks, kept = extraction.page_blocks(page), _main(page)
+        found = [b.text[0] for b in blocks]
+        wrong = sum(t[0] == "-" for t in kept) + found.count("+") - sum(t[0] == "+" for t in kept)
+        right, total = right + len(blocks) - wrong, total + len(blocks)
+    assert right / total > 0.97
+
+
+@pytest.mark.parametrize("odd", ["<a ", "</a ", "<!-- ", "<!-- > ", "<![ ", "<![CDATA[ > ", '<a b="', "<a b='>", "<div>", "<? ", "</"])
+def test_broken_markup_takes_linear_time_and_hides_nothing_before_it(odd):
+    """The pages are made up."""
+    start = time.process_time()
+    assert _main("<article><p>Yes</p>" + odd * 50_000)[0] == "Yes"
+    assert time.process_time() - start < 10
+
+
+def test_comments_and_scripts_are_no_text():
+    page = "<article><p>Yes<!-- <p>No --><script>t = '<!--';</script> and<style>p{}</style> yes<!--[if IE]> No <![endif]--><![endif]> too<!-->!"
+    assert _main(page) == ["Yes and yes too!"]
+
+
+def test_no_pages_give_no_texts(spark):
+    assert extraction.main_text(spark.createDataFrame([], "page_id int, html string")).collect() == []
+
+
 def test_surrogates_are_of_the_same_kind_and_distinct(spark):
     """All persons, numbers and tokens are made up."""
     text = ("Dear Mrs. Anna Smith, Herr Bauer calls +1 (017) 555-7713, pays with 4242 4242 4242 4242, writes to ann@mail.example.com "
