@@ -66,12 +66,17 @@ LABELLED = (
     "<header><p>-1<p>-28<p>-1<p>-16</header><article><p>+20</article><footer><p>-1<p>-26<p>-1<p>-33</footer><div>-1</div><div>-29</div>",
     "<div><a>-2</a></div><h1>+5</h1><p>+40<div><a>-2</a> <a>-1</a></div><p>+12<div><a>-3</a></div><div>+50</div><div><a>-6</a></div><p>+3"
     "<p>+70<ul><li><a>-2</a><li><a>-4</a></ul><p>+28<div><a>-1</a></div>",
+    "<div class=widget>+50</div><div class=widget>-2</div><p>+30<div class=banner>+45</div><p>+60<div class=notice>-6</div><div class=promo>"
+    "+80</div><ul><li><a>-2</a></ul><div class=search>-1</div><div class=widget><p>+55</div><div><a>-3</a></div>",
+    "<article><div>+1</div><div>+3</div><div>+2</div><ul><li>+1<li>+2<li>+4<li>+1</ul><p>+3<div>+2</div><dl><dt>+1<dd>+5<dt>+2<dd>+3</dl>"
+    "<div>+6</div></article><footer><p>-4</footer>",
     "<ul><li><a>-1</a><li><a>-1</a></ul><p>+14<p>+22<ul><li>+11<li>+6<li>+18</ul><p>+31<div class=sidebar><p>-60</div><p><a>-2</a>",
 )
 
 
 # The labelled pages are also learnt with shorter and longer texts, so that no single length decides.
 LENGTHS = (0.6, 1, 1.7, 3)
+LEAF = 12  # fewest rows that a leaf of the tree stands for
 
 
 def _named(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, str]:
@@ -226,8 +231,10 @@ def learn(pages: Iterable[str] = LABELLED) -> tuple | bool:
     rows, labels = [], []
     for page, length in product(pages, LENGTHS):
         blocks = page_blocks(re.sub(r"([+-])(\d+)", lambda m: " ".join(m[1] * ceil(int(m[2]) * length)), page))
-        rows.append(features(blocks))
-        labels += [b.text[0] == "+" for b in blocks]
+        alone = features(blocks)
+        alone[:, 4:] = 0  # once more without neighbours, so that these decide only where a block itself leaves doubt
+        rows += [features(blocks), alone]
+        labels += [b.text[0] == "+" for b in blocks] * 2
     return grow(np.concatenate(rows), np.array(labels))
 
 
@@ -246,6 +253,8 @@ def grow(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:
         values = np.unique(rows[:, column])
         for cut in (values[:-1] + values[1:]) / 2:
             low = rows[:, column] <= cut
+            if min(low.sum(), (~low).sum()) < LEAF:
+                continue
             impurity = sum(len(part) * part.mean() * (1 - part.mean()) for part in (labels[low], labels[~low]))
             splits.append((impurity, column, cut))
     if not splits:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from metricwatch.llm import extraction, neighbours, storage, surrogates, tokens, warc
 
+TREE = extraction.learn()
 PAGES = "page_id long, url string, html string, file string"
 
 
@@ -121,7 +122,7 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
 
 
 def _main(html):
-    return extraction.main_blocks(html, extraction.learn())
+    return extraction.main_blocks(html, TREE)
 
 
 @pytest.mark.parametrize("names", ["content-sidebar-wrap", "layout has-sidebar", "has-comments", "nav-open site"])
