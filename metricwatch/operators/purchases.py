@@ -9,15 +9,27 @@ _STATE = "struct<top:bigint,floor:bigint,open:array<struct<low:bigint,high:bigin
     "found:array<struct<PurchaseDate:date,ReturnDate:date,Units:bigint>>>"
 
 
-def daily_balance(sales: DataFrame) -> DataFrame:
+def lines_of_returned_codes(sales: DataFrame) -> DataFrame:
+    """Purchases and returns of every customer and code that has a return; the others give no row.
+
+    Few codes come back, so this one pass over narrow lines leaves little for the steps after it. Hashing the returns
+    spares sorting all purchases.
+    """
+    quantity = F.col("Quantity")
+    known = sales.where(F.col("CustomerID").isNotNull()).select("CustomerID", "StockCode", "Date", "InvoiceDate", "Quantity", "IsReturn")
+    moved = known.where((quantity < 0) | (quantity > 0) & ~F.col("IsReturn")).drop("IsReturn")
+    returned = known.where(quantity < 0).select(F.col("CustomerID").alias("_customer"), F.col("StockCode").alias("_code"))
+    same = (F.col("CustomerID") == F.col("_customer")) & F.col("StockCode").eqNullSafe(F.col("_code"))
+    return moved.join(returned.hint("shuffle_hash"), same, "left_semi")
+
+
+def daily_balance(lines: DataFrame) -> DataFrame:
     """Per customer, code and day: units returned (``Returned``), those of them bought earlier (``Earlier``), and units kept.
 
     Within a day, the running balance of units tells all three: how far it falls below the day's start is what
     must come from earlier days, and what stands above that low at the end is kept (``Kept``).
     """
-    quantity = F.col("Quantity")
-    moved = sales.where(F.col("CustomerID").isNotNull() & ((quantity < 0) | (quantity > 0) & ~F.col("IsReturn")))
-    moments = moved.groupBy("CustomerID", "StockCode", "Date", "InvoiceDate", (quantity < 0).alias("_back")).agg(
+    moments = lines.groupBy("CustomerID", "StockCode", "Date", "InvoiceDate", (F.col("Quantity") < 0).alias("_back")).agg(
         F.sum("Quantity").alias("_units")
     )
     in_order = Window.partitionBy("CustomerID", "StockCode", "Date").orderBy("InvoiceDate", "_back")
@@ -62,17 +74,18 @@ def returned_purchases(sales: DataFrame) -> DataFrame:
     up for them. Lines are reduced to one balance per day before days are matched in order, so what a task holds of a
     customer and code is bounded by the number of days, whatever the number of lines. Lines without a customer play no part.
     """
-    days = daily_balance(sales)
-    day = F.struct("Date", "Earlier", "Kept")
-    histories = days.groupBy("CustomerID", "StockCode").agg(
-        F.sort_array(F.collect_list(day)).alias("_days"), F.max("Earlier").alias("_earlier")
+    day = F.struct("Date", "Earlier", "Kept", "Returned")
+    histories = daily_balance(lines_of_returned_codes(sales)).groupBy("CustomerID", "StockCode").agg(
+        F.sort_array(F.collect_list(day)).alias("_days")
     )
     zero = F.lit(0).cast("bigint")
     start = F.struct(zero.alias("top"), zero.alias("floor"), F.array().alias("open"), F.array().alias("found")).cast(_STATE)
-    matched = F.aggregate("_days", start, _take_back, lambda state: state["found"])
-    across = histories.where(F.col("_earlier") > 0).select("CustomerID", "StockCode", F.inline(matched))
-    same_day = days.where(F.col("Returned") > F.col("Earlier")).select(
-        "CustomerID", "StockCode", F.col("Date").alias("PurchaseDate"), F.col("Date").alias("ReturnDate"),
-        (F.col("Returned") - F.col("Earlier")).alias("Units"),
+    across = F.aggregate("_days", start, _take_back, lambda state: state["found"])
+    same_day = F.transform(
+        F.filter("_days", lambda d: d["Returned"] > d["Earlier"]),
+        lambda d: F.struct(
+            d["Date"].alias("PurchaseDate"), d["Date"].alias("ReturnDate"), (d["Returned"] - d["Earlier"]).alias("Units")
+        ),
     )
-    return across.unionByName(same_day).withColumn("DaysKept", F.datediff("ReturnDate", "PurchaseDate"))
+    found = histories.select("CustomerID", "StockCode", F.inline(F.concat(across, same_day)))
+    return found.withColumn("DaysKept", F.datediff("ReturnDate", "PurchaseDate"))

@@ -7,7 +7,7 @@ import statistics
 import pytest
 
 from metricwatch.operators import backtest, cusum, spans
-from metricwatch.operators.purchases import returned_purchases
+from metricwatch.operators.purchases import lines_of_returned_codes, returned_purchases
 
 DAY = dt.date(2024, 3, 1)
 
@@ -96,3 +96,12 @@ def test_backtest_equals_whole_series_tried_one_by_one(spark):
     assert got.keys() == expected.keys() and len(got) == 56
     for key, (trials, caught, delay) in expected.items():
         assert got[key] == (trials, caught, delay if delay is None else pytest.approx(delay))
+
+
+def test_only_codes_that_came_back_are_matched(spark):
+    at = dt.datetime(2024, 11, 12, 9)
+    rows = [(1.0, "A", 5, False), (1.0, "A", -2, True), (1.0, "B", 3, False), (2.0, "A", 4, False), (2.0, None, 1, False), (2.0, None, -1, True)]
+    rows = [(c, s, at.date(), at, q, r) for c, s, q, r in rows]
+    sales = spark.createDataFrame(rows, "CustomerID double, StockCode string, Date date, InvoiceDate timestamp_ntz, Quantity bigint, IsReturn boolean")
+    kept = {(r.CustomerID, r.StockCode, r.Quantity) for r in lines_of_returned_codes(sales).collect()}
+    assert kept == {(1.0, "A", 5), (1.0, "A", -2), (2.0, None, 1), (2.0, None, -1)}
