@@ -15,6 +15,8 @@ from metricwatch.functions.text import strip_text
 MONEY_SCALE = 1_000_000
 
 _PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Too short to overflow, and without white space: the usual case, parsed in one go.
+_SHORT_NUMBER = r"^[+-]?[0-9]{1,300}[.]?[0-9]*\z"
 
 
 def to_number(c: str | Column) -> Column:
@@ -24,9 +26,10 @@ def to_number(c: str | Column) -> Column:
     cast alone would also take '12f', '0x1p3' and 'inf'.
     """
     col = F.col(c) if isinstance(c, str) else c
-    text = strip_text(col.cast("string"))
+    raw = col.cast("string")
+    text = strip_text(raw)
     parsed = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(parsed) < float("inf"), parsed)
+    return F.when(raw.rlike(_SHORT_NUMBER), raw.try_cast("double")).when(F.abs(parsed) < float("inf"), parsed)
 
 
 def round_even(x: Column, digits: int) -> Column:

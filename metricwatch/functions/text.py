@@ -29,10 +29,13 @@ def _col(c: str | Column) -> Column:
 def strip_text(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; nulls stay null.
 
-    A character-set trim scans bytes from both ends, several times cheaper
-    per row than an anchored regular expression.
+    Text that begins and ends with a visible ASCII character, as nearly all
+    does, has nothing to remove; comparing its ends costs a fraction of a
+    trim with a character set, which looks at every character.
     """
-    return F.trim(_col(c), F.lit(WHITE_SPACE))
+    text = _col(c)
+    has_plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_plain_ends, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_code(c: str | Column) -> Column:

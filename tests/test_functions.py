@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricwatch.functions import round_away, round_even, strip_text, title_case, to_number, year_week
+from metricwatch.functions.text import WHITE_SPACE
 
 
 def one(spark, expr, value, ddl="x string"):
@@ -55,3 +56,12 @@ def test_rounding_modes(spark):
     rows = df.select(round_even(F.col("x"), 2).alias("e"), round_away(F.col("x"), 0).alias("a")).collect()
     assert [r["a"] for r in rows] == [3.0, -3.0, 0.0, 2.0, None]
     assert rows[2]["e"] == 0.12 and rows[3]["e"] == 1.5 and rows[4]["e"] is None
+
+
+def test_stripping_and_parsing_look_at_both_ends(spark):
+    ends = ["", *WHITE_SPACE, "\u0001", "~", "é"]
+    rows = [(a, b, a + "12" + b) for a in ends for b in ends]
+    got = spark.createDataFrame(rows, "a string, b string, x string").select("a", "b", "x", strip_text("x").alias("s"), to_number("x").alias("n"))
+    for r in got.collect():
+        assert r.s == r.x.strip(WHITE_SPACE)
+        assert r.n == (12.0 if r.s == "12" else None)
