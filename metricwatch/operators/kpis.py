@@ -8,6 +8,7 @@ to refunds and traffic and all rolling windows then work on one row per day.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,13 +123,15 @@ def daily_kpis(sales: DataFrame, products: DataFrame, sessions: DataFrame, retur
 def supplier_weekly_kpis(enriched: DataFrame) -> DataFrame:
     """Revenue, units, mean unit price and distinct invoices per week and supplier.
 
-    Only sold lines (quantity > 0) with a product row count.
+    Only sold lines (quantity > 0) with a product row count. The mean price is
+    an exact sum of micro-units divided once, to ten decimals.
     """
+    price = units_sum(F.col("UnitPrice")).cast("decimal(26,0)") * F.lit(Decimal("0.000001"))
     sold = enriched.where((F.col("Quantity") > 0) & F.col("SupplierClean").isNotNull())
     return sold.groupBy("YearWeek", "SupplierClean").agg(
         money_sum(F.col("LineRevenueAbs")).alias("Revenue"),
         F.sum("Quantity").cast("bigint").alias("Units"),
-        F.avg(F.col("UnitPrice").cast("decimal(28,6)")).cast("double").alias("AvgUnitPrice"),
+        (price / F.count("UnitPrice")).cast("decimal(32,10)").cast("double").alias("AvgUnitPrice"),
         F.count_distinct("InvoiceNo").alias("Orders"),
     )
 

@@ -157,3 +157,13 @@ def test_event_series_are_hourly_per_type(spark):
 
 def test_rule_thresholds_match_configuration():
     assert config.PROFIT_RULE.threshold == 2.5 and config.INVENTORY_RULE.window == 10
+
+
+def test_weekly_mean_price_has_ten_decimals(spark):
+    rows = [("2024-45", "Acme", str(k), 1, price, price) for k, price in enumerate((1.0, 1.0, 2.000001))]
+    rows += [("2024-46", "Acme", "9", 1, price, price) for price in (1e15, 0.25)]
+    lines = spark.createDataFrame(
+        rows, "YearWeek string, SupplierClean string, InvoiceNo string, Quantity bigint, UnitPrice double, LineRevenueAbs double"
+    )
+    means = {r.YearWeek: r.AvgUnitPrice for r in K.supplier_weekly_kpis(lines).collect()}
+    assert means == {"2024-45": 1.3333336667, "2024-46": 500000000000000.125}
