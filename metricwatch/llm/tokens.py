@@ -33,9 +33,11 @@ from metricwatch.session import work_dir
 END_ID = 2
 SHARD_BYTES = 16 << 20  # text of one file
 KNOWN_WORDS = 400_000
+TEXTS_A_TIME = 1_000
 STOPS = (b".", b",")
 
 PAIRS_A_ROUND = 1 << 14
+PLACES_A_TIME = 1 << 20
 CELL_BITS = 20
 MIN_COUNT = 16  # a pair's own cost is a rule, so rare pairs stay
 
@@ -111,10 +113,16 @@ class WordEncoder:
         pieces = [*self._ids(distinct), np.int32(end_id).tobytes()]
         length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         flat = np.frombuffer(b"".join(pieces), np.int32)
-        ends = words.offsets.to_numpy()[1:]
-        sequence = np.insert(found.indices.to_numpy(), ends, len(pieces) - 1)
-        sizes = np.diff(np.cumsum(length[sequence])[ends + np.arange(len(ends))], prepend=0)
-        return joined(flat, length, sequence), sizes
+        bounds, indices = words.offsets.to_numpy(), found.indices.to_numpy()
+        del words, found, distinct
+        ids, sizes = [], []
+        for k in range(0, max(1, len(texts)), TEXTS_A_TIME):  # a part at a time, to save memory
+            part = bounds[k : k + TEXTS_A_TIME + 1]
+            ends = part[1:] - part[0]
+            sequence = np.insert(indices[part[0] : part[-1]], ends, len(pieces) - 1)
+            sizes.append(np.diff(np.cumsum(length[sequence])[ends + np.arange(len(ends))], prepend=0))
+            ids.append(joined(flat, length, sequence))
+        return np.concatenate(ids), np.concatenate(sizes)
 
 
 @lru_cache(maxsize=1)
@@ -128,6 +136,38 @@ def cell_of(pairs: np.ndarray) -> np.ndarray:
     return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int32)
 
 
+def _slices(symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and the pairs that begin there, PLACES_A_TIME at a time to save memory."""
+    for k in range(0, len(places), PLACES_A_TIME):
+        at = places[k : k + PLACES_A_TIME].astype(np.intp)
+        yield at, symbols[at].astype(np.int64) << 32 | symbols[at + 1]
+
+
+def _counted(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs at the places, in ascending order, and how often each occurs."""
+    found = [np.unique(pairs, return_counts=True) for _, pairs in _slices(symbols, places)]
+    if len(found) == 1:
+        return found[0]
+    pairs, counts = map(np.concatenate, zip(*found))
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[first], np.add.reduceat(counts[order], first)
+
+
+def _winners(at: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Marks the pairs to replace: of overlapping ones the more frequent, of equal ones every other, from the first on."""
+    touch = at[1:] - at[:-1] == 1
+    win = np.ones(len(at), bool)
+    win[1:] &= ~touch | (own[1:] <= own[:-1])
+    win[:-1] &= ~touch | (own[:-1] <= own[1:])
+    run = np.flatnonzero(touch & (own[1:] == own[:-1])) + 1  # in runs of one id, all pairs but the first
+    begins = np.flatnonzero(np.diff(run, prepend=-2) != 1)
+    nth = np.arange(len(run)) - np.repeat(begins, np.diff(begins, append=len(run)))
+    win[run[nth % 2 == 0]] = False
+    return win
+
+
 @dataclass
 class Grammar:
     """Ids as symbols: those from ``base`` on stand for the pair in ``rules``."""
@@ -146,43 +186,42 @@ class Grammar:
         closes[np.cumsum(sizes) - 1] = True
         known = base
         # A pair that is rare stays rare, so after the first round only new and frequent pairs are counted.
-        at = np.flatnonzero(~closes)
-        while len(at):
-            pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
-            # Counting by hash first leaves few pairs to sort, and loses none that occurs often.
-            cell = cell_of(pairs)
-            maybe = (np.bincount(cell) >= MIN_COUNT)[cell]
-            at, pairs, cell = at[maybe], pairs[maybe], cell[maybe]
-            found, counts = np.unique(pairs, return_counts=True)
+        kind = np.int32 if len(ids) < 1 << 31 else np.int64
+        places = np.flatnonzero(~closes).astype(kind)
+        while len(places):
+            found, counts = _counted(symbols, places)
             often = np.flatnonzero(counts >= MIN_COUNT)
             if not len(often):
                 break
             chosen = found[often[np.argsort(-counts[often], kind="stable")[:PAIRS_A_ROUND]]]
+            # Looking pairs up by hash is fast. A rare pair may pass for a frequent one, which costs time only.
+            maybe = np.zeros(1 << CELL_BITS, bool)
+            maybe[cell_of(found[often])] = True
             # Of chosen pairs with one hash the most frequent is replaced now, the others in the next round.
-            table = np.full(1 << CELL_BITS, len(chosen), np.int32)
+            table = np.zeros(1 << CELL_BITS, np.int32)
             table[cell_of(chosen[::-1])] = np.arange(len(chosen), dtype=np.int32)[::-1]
-            own = table[cell]
-            own[np.append(chosen, -1)[own] != pairs] = len(chosen)
-            # Of overlapping pairs the more frequent one wins, of equal ones every other, from the first on.
-            touch = np.diff(at) == 1
-            before = np.insert(np.where(touch, own[:-1], len(chosen)), 0, len(chosen))
-            after = np.append(np.where(touch, own[1:], len(chosen)), len(chosen))
-            win = (own < len(chosen)) & (own <= before) & (own <= after)
-            run = np.flatnonzero((own < len(chosen)) & (own == before))  # in runs of one id, all pairs but the first
-            begins = np.flatnonzero(np.diff(run, prepend=-2) != 1)
-            nth = np.arange(len(run)) - np.repeat(begins, np.diff(begins, append=len(run)))
-            win[run[nth % 2 == 0]] = False
-            wins = at[win]
-            symbols[wins] = known + own[win]
-            closes[wins] = closes[wins + 1]
-            again, keep = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
-            again[at[~win]] = True
-            keep[wins + 1] = False
+            again, hits = np.zeros(len(symbols), bool), []
+            for at, pairs in _slices(symbols, places):
+                cell = cell_of(pairs)
+                again[at] = maybe[cell]
+                own = table[cell]
+                hit = np.flatnonzero(chosen[own] == pairs)
+                hits.append((at[hit].astype(kind), own[hit]))
+            at, own = map(np.concatenate, zip(*hits))
+            del places, found, counts, hits, pairs, cell
+            win = _winners(at, own)
+            at, own = at[win], own[win]
+            symbols[at] = known + own
+            closes[at] = closes[at + 1]
+            again[at] = False
+            keep = np.ones(len(symbols), bool)
+            keep[at + 1] = False
+            del at, own, win
             symbols, closes, again = symbols[keep], closes[keep], again[keep]
             made = symbols >= known
             again |= made
             again[:-1] |= made[1:]
-            at = np.flatnonzero(again & ~closes)
+            places = np.flatnonzero(again & ~closes).astype(kind)
             rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
             known += len(chosen)
         rules = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)

@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 import hashlib
 import itertools
 import os
@@ -82,6 +83,20 @@ def test_long_repeated_passages_become_one_symbol():
     assert grammar.expand(0, 21).tolist() == ids.tolist()
 
 
+def test_compressing_takes_little_memory_besides_the_ids():
+    rng = np.random.default_rng(2)
+    sizes = np.full(6000, 1000)
+    ids = (rng.pareto(1, sizes.sum()) * 20 % 50_000).astype(np.int32)
+    tracemalloc.start()
+    try:
+        grammar = tokens.Grammar.compress(ids, sizes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(ids)
+    assert grammar.expand(2999, 3001).tolist() == ids[2_999_000:3_001_000].tolist()
+
+
 def test_nearest_finds_what_brute_force_finds(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(3000, 16)) + 3 * rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)]
