@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,17 +49,15 @@ def enrich_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_measures() -> dict[str, Column]:
-    """Sales-side daily measures over enriched lines."""
+    """Sales-side daily sums over enriched lines."""
     qty = F.col("Quantity")
     return {
         "GrossRevenue": money_sum(F.col("LineRevenueAbs")),
         "NetRevenue": money_sum(F.col("LineRevenue")),
         "TotalCost": money_sum(F.col("LineCost")),
-        "Orders": F.count_distinct("InvoiceNo"),
         "UnitsSold": F.coalesce(F.sum(F.when(qty > 0, qty)), F.lit(0)).cast("bigint"),
         "ReturnUnits": F.coalesce(F.sum(F.when(qty < 0, -qty)), F.lit(0)).cast("bigint"),
         "ReturnRows": F.count_if("IsReturn"),
-        "UniqueCustomers": F.count_distinct("CustomerID"),
     }
 
 
@@ -66,8 +66,21 @@ def _agg(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> Dat
 
 
 def daily_sales_side(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per day (and series): revenue, cost, orders, units, customers, profit and margin."""
-    daily = _agg(enriched, [*by, "Date"], sales_measures())
+    """Per day (and series): revenue, cost, orders, units, customers, profit and margin.
+
+    Invoices and customers are counted over their distinct pairs, apart from
+    the sums: counted together, every line would be repeated per distinct count.
+    """
+    keys = [*by, "Date"]
+    sums = _agg(enriched, keys, sales_measures())
+    pairs = enriched.select(*keys, "InvoiceNo", "CustomerID").distinct()
+    counts = pairs.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.count_distinct("InvoiceNo").alias("Orders"), F.count_distinct("CustomerID").alias("UniqueCustomers")
+    )
+    same_day = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    daily = sums.join(counts, same_day).select(
+        *keys, "GrossRevenue", "NetRevenue", "TotalCost", "Orders", "UnitsSold", "ReturnUnits", "ReturnRows", "UniqueCustomers"
+    )
     profit = F.col("NetRevenue") - F.col("TotalCost")
     return daily.withColumns(
         {"Profit": profit, "ProfitMarginPct": ratio_pct(profit, F.col("GrossRevenue"))}

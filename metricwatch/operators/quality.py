@@ -14,20 +14,26 @@ class KeyCheckError(ValueError):
 
 
 def dq_sales(sales: DataFrame) -> DataFrame:
-    """One-row profile of clean sales: size, date range, distinct keys, returns, missing shares (null without rows)."""
+    """One-row profile of clean sales: size, date range, distinct keys, returns, missing shares (null without rows).
+
+    Each key is counted over its own column: counted in one aggregation, every line would be repeated per key.
+    """
     rows = F.count(F.lit(1))
-    return sales.agg(
+    distinct = lambda c: sales.select(c).distinct().agg(F.count(c)).scalar()
+    profile = sales.agg(
         rows.alias("TotalRows"),
         F.to_date(F.min("InvoiceDate")).alias("FirstDate"),
         F.to_date(F.max("InvoiceDate")).alias("LastDate"),
-        F.count_distinct("InvoiceNo").alias("UniqueInvoices"),
-        F.count_distinct("StockCode").alias("UniqueSKUs"),
         F.count_if("IsReturn").alias("ReturnRows"),
         round_even(F.try_divide(F.count_if(F.col("CustomerID").isNull()), rows) * 100, 1).alias("MissingCustomerPct"),
         round_even(
             F.try_divide(F.count_if(F.col("Description") == config.DESCRIPTION_MISSING), rows) * 100, 1
         ).alias("MissingDescriptionPct"),
     )
+    return profile.select(
+        "TotalRows", "FirstDate", "LastDate", distinct("InvoiceNo").alias("UniqueInvoices"),
+        distinct("StockCode").alias("UniqueSKUs"), "ReturnRows", "MissingCustomerPct", "MissingDescriptionPct",
+    )
 
 
 def dq_inventory(inventory: DataFrame) -> DataFrame:

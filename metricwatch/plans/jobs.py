@@ -66,9 +66,10 @@ def run_clean(spark: SparkSession, raw: RawInputs, out: str, strict: bool = Fals
     """Write the five clean tables and the four quality tables.
 
     Returns (source, rows in, rows out) per input, and the rows of every
-    written table. Raw row counts are observed during the same pass that
-    writes the clean table, and the dropped junk rows are written to their own
-    table for inspection. With ``strict``, product codes or traffic dates on several rows stop the run before anything
+    written table. The dropped junk rows are written to their own table for
+    inspection. Sales lines read are those kept plus those dropped, so they
+    need no counting of their own; the other inputs are counted by an
+    observation in the pass that writes them. With ``strict``, product codes or traffic dates on several rows stop the run before anything
     is written, since each would multiply rows in later joins.
     """
     Q.checked(Q.product_key_check(CL.clean_products(raw.products)), "products", strict)
@@ -82,15 +83,22 @@ def run_clean(spark: SparkSession, raw: RawInputs, out: str, strict: bool = Fals
         "sessions": CL.clean_sessions,
         "returns": CL.clean_returns,
     }
+    junk_path = os.path.join(out, "sales_junk_rows")
+    write_table(CL.sales_junk_rows(raw.sales), junk_path)
     for source, fn in cleaners.items():
-        obs = Observation(f"rows_in_{source}")
-        raw_df = getattr(raw, source).observe(obs, F.count(F.lit(1)).alias("rows"))
+        raw_df = getattr(raw, source)
         path = os.path.join(out, CLEAN_NAMES[source])
-        write_table(fn(raw_df), path)
-        rows_out = _rows(spark, path)
-        sizes.append((source, int(obs.get["rows"]), rows_out))
+        if source == "sales":
+            write_table(fn(raw_df), path)
+            rows_out = _rows(spark, path)
+            rows_in = rows_out + _rows(spark, junk_path)
+        else:
+            obs = Observation(f"rows_in_{source}")
+            write_table(fn(raw_df.observe(obs, F.count(F.lit(1)).alias("rows"))), path)
+            rows_out = _rows(spark, path)
+            rows_in = int(obs.get["rows"])
+        sizes.append((source, rows_in, rows_out))
         written[CLEAN_NAMES[source]] = rows_out
-    write_table(CL.sales_junk_rows(raw.sales), os.path.join(out, "sales_junk_rows"))
 
     clean = read_clean(spark, out)
     quality = {

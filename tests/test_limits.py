@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from metricwatch.functions import money_sum, to_number
-from metricwatch.operators.kpis import approx_daily_distinct_counts
+from metricwatch.operators.kpis import approx_daily_distinct_counts, daily_sales_side
 from metricwatch.operators.drift import event_rolling_zscores
 from metricwatch.operators.quality import dq_sales
 from metricwatch.sources.tables import read_csv_table
@@ -59,3 +59,22 @@ def test_event_hours_stay_apart_where_the_clock_changes(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == [2, 3]
+
+
+def test_distinct_counts_do_not_repeat_sales_lines(spark):
+    day = datetime.date(2024, 11, 12)
+    rows = [
+        (day, datetime.datetime(2024, 11, 12, 9), "1", "A", 1.0, "X"), (day, datetime.datetime(2024, 11, 12, 9), "1", "B", None, "X"),
+        (day, datetime.datetime(2024, 11, 12, 9), "2", "A", 1.0, "X"), (None, None, None, "A", 2.0, "X"),
+    ]
+    lines = spark.createDataFrame(rows, "Date date, InvoiceDate timestamp_ntz, InvoiceNo string, StockCode string, CustomerID double, Description string")
+    money = {c: F.lit(2.5) for c in ("LineRevenueAbs", "LineRevenue", "LineCost")}
+    sales = lines.withColumns(money | {"Quantity": F.lit(2).cast("long"), "IsReturn": F.lit(False)})
+    daily, profile = daily_sales_side(sales), dq_sales(sales)
+    found = {r.Date: (r.GrossRevenue, r.Orders, r.UnitsSold, r.UniqueCustomers) for r in daily.collect()}
+    assert found == {day: (7.5, 2, 6, 1), None: (2.5, 0, 2, 1)}
+    assert [(r.TotalRows, r.UniqueInvoices, r.UniqueSKUs) for r in profile.collect()] == [(4, 2, 2)]
+    # Only the distinct pairs of invoice and customer may be repeated, not the lines with their amounts.
+    for df in (daily, profile):
+        repeated = [x for x in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in x]
+        assert not any("LineRevenue" in x or "InvoiceDate" in x or "Quantity" in x for x in repeated)
